@@ -59,9 +59,12 @@ def field_is_valid(text: Column, type_name: str) -> Column:
     return text.isNull() | ok
 
 
-def record_is_malformed(line: Column) -> Column:
-    """A record is malformed when it has other than 18 fields or a field that does not parse."""
-    fields = trip_line_fields(line)
+def record_is_malformed(line: Column, fields: Column | None = None) -> Column:
+    """A record is malformed when it has other than 18 fields or a field that does not parse.
+
+    ``fields`` is :func:`trip_line_fields` of the line when already computed in a column.
+    """
+    fields = trip_line_fields(line) if fields is None else fields
     valid = [field_is_valid(fields[name], dtype.simpleString()) for name, dtype in TRIP_FIELDS]
     all_valid = valid[0]
     for v in valid[1:]:
