@@ -111,3 +111,33 @@ SELECT topic_partition, COUNT(*) AS n_messages, COUNT(*) FILTER (WHERE value IS
        COUNT(*) FILTER (WHERE value IS NOT NULL AND NOT ok) AS n_undecodable,
        COUNT(*) FILTER (WHERE value IS NOT NULL AND nth > 1) AS n_repeat
 FROM m GROUP BY topic_partition"""
+
+
+def _json_field_sql(name: str, dtype: str) -> str:
+    path = f"'$.{name}'"
+    text = f"json_extract_string(s, {path})"
+    kind = f"json_type(s, {path})"
+    if dtype == "string":
+        return f"{text} AS {name}"
+    if dtype == "int":
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS INTEGER) END AS {name}"
+    if dtype == "double":
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST({text} AS DOUBLE) END AS {name}"
+    return f"TRY_CAST(replace(regexp_replace({text}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) AS {name}"
+
+
+def decoded_messages_sql(source: str = "trip_messages", keep: str = "msg_offset") -> str:
+    """DuckDB SQL of every message decoded into the 18 trip fields (all NULL for junk)."""
+    from tripmart.schemas import TRIP_FIELDS
+
+    cols = ",\n  ".join(_json_field_sql(n, t.simpleString()) for n, t in TRIP_FIELDS)
+    return f"""
+WITH t AS (SELECT {keep}, TRY(decode(value)) AS raw FROM {source}),
+o AS (SELECT {keep}, CASE WHEN raw IS NOT NULL AND json_valid(raw)
+                          AND json_type(TRY_CAST(raw AS JSON)) = 'OBJECT' THEN TRY_CAST(raw AS JSON) END AS s FROM t)
+SELECT {keep},
+  {cols}
+FROM o"""
+
+
+TRIP_MESSAGE_DECODE_SQL = decoded_messages_sql()

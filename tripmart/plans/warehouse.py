@@ -168,3 +168,29 @@ def mart_from_partitions(spark: SparkSession, table: str, codes: CodeTables,
     trips = spark.table(table).where((F.col("dt") >= F.lit(f)) & (F.col("dt") <= F.lit(la)))
     aggregate = mart_plan.daily_aggregate(trips)
     return mart_plan.label(aggregate, codes)
+
+
+# ---- queries over a folder of tables --------------------------------------------------------
+
+def trip_orc_roundtrip_query(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    from tripmart.tables import read_table
+    from tripmart.workspace import new_dir
+
+    return orc_roundtrip(spark, read_table(spark, tables, "trip_records"), location or new_dir(spark, "taxi-db"))
+
+
+def dimension_tables_load_query(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    from tripmart.plans.common import code_tables
+    from tripmart.workspace import new_dir
+
+    return load_code_tables(spark, code_tables(spark, tables), location or new_dir(spark, "code-db"))
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+TRIP_ORC_ROUNDTRIP_SQL = "SELECT * FROM trip_records"
+
+DIMENSION_TABLES_LOAD_SQL = """
+SELECT 'vendor' AS code_table, id, name FROM vendor_codes
+UNION ALL SELECT 'rate', id, name FROM rate_codes
+UNION ALL SELECT 'payment', id, name FROM payment_codes"""
