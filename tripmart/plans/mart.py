@@ -24,13 +24,15 @@ MART_COLUMNS = [
     "rate_name", "vendor_name", "payment_name",
 ]
 
-# Newest day first (unknown day last), then vendor text, payment type and rate code.
-PREVIEW_ORDER = [
-    F.col("dt").desc_nulls_last(),
-    F.col("vendor_id").asc_nulls_first(),
-    F.col("payment_type").asc_nulls_first(),
-    F.col("ratecode_id").asc_nulls_first(),
-]
+
+def preview_order() -> list:
+    """Newest day first (unknown day last), then vendor text, payment type and rate code."""
+    return [
+        F.col("dt").desc_nulls_last(),
+        F.col("vendor_id").asc_nulls_first(),
+        F.col("payment_type").asc_nulls_first(),
+        F.col("ratecode_id").asc_nulls_first(),
+    ]
 
 
 def daily_aggregate(trips: DataFrame) -> DataFrame:
@@ -46,12 +48,12 @@ def label(aggregate: DataFrame, codes: CodeTables) -> DataFrame:
 
 def preview(aggregate: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` aggregate rows in preview order, with their position."""
-    return top_n(aggregate, PREVIEW_ORDER, n)
+    return top_n(aggregate, preview_order(), n)
 
 
 def sorted_aggregate(aggregate: DataFrame) -> DataFrame:
     """Every aggregate row with its position in preview order (a distributed global sort)."""
-    return with_position(aggregate, PREVIEW_ORDER)
+    return with_position(aggregate, preview_order())
 
 
 @dataclass
