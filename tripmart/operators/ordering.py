@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.workspace import work_root
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -27,11 +29,13 @@ def with_position(df: DataFrame, order: list[Column], position: str = "position"
     The rows are range-partitioned and sorted by ``order``. Each row's index inside its partition
     comes from ``monotonically_increasing_id`` (taken right after the sort); the number of rows in
     each earlier partition is a small table (one row per partition) that is summed and broadcast.
-    Both uses read the same range shuffle, which Spark reuses.
+    The sorted rows are checkpointed to the shared work folder first, so both uses see the very
+    same partitions even if a task or executor is lost and recomputed.
     """
+    work_root(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order).withColumn("__mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("__part", F.shiftright(F.col("__mid"), _INDEX_BITS))
+    ranged = ranged.withColumn("__part", F.shiftright(F.col("__mid"), _INDEX_BITS)).checkpoint(eager=True)
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",
