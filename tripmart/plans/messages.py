@@ -23,9 +23,11 @@ def audit_messages(messages: DataFrame, partition: str = "topic_partition", offs
     """Per topic partition: messages, NULL payloads, undecodable payloads and repeated payloads.
 
     A repeat is a payload equal, byte for byte, to the payload of a message with a smaller offset
-    anywhere in the topic. Payloads are first reduced to one row per (payload, partition) with
-    its count and first offset; only those rows (at most one per partition for each payload) are
-    compared, so a payload resent a million times costs no more than one resent once.
+    anywhere in the topic. Every non-NULL message is either the first copy of its payload or a
+    repeat, so a partition's repeats are its non-NULL messages minus the payloads first seen in it.
+    Finding each payload's first partition is one aggregation by payload that combines partially
+    before the shuffle, so a payload resent a million times costs one row per task; no join on
+    payloads is needed.
     """
     base = messages.select(partition, offset, value)
     per_partition = base.groupBy(partition).agg(
@@ -33,27 +35,19 @@ def audit_messages(messages: DataFrame, partition: str = "topic_partition", offs
         F.count_if(F.col(value).isNull()).alias("n_null"),
         F.count_if(F.col(value).isNotNull() & ~is_json_object(payload_text(F.col(value)))).alias("n_undecodable"),
     )
-    copies = (
+    first_seen = (
         base.where(F.col(value).isNotNull())
-        .groupBy(value, partition)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(offset).alias("_first"))
-    )
-    first_partition = copies.groupBy(value).agg(F.min_by(partition, "_first").alias("_first_partition"))
-    repeats = (
-        copies.join(first_partition, value, "inner")
-        .select(
-            partition,
-            (F.col("_n") - F.when(F.col(partition) == F.col("_first_partition"), 1).otherwise(0)).alias("_r"),
-        )
+        .groupBy(value)
+        .agg(F.min_by(partition, offset).alias(partition))
         .groupBy(partition)
-        .agg(F.sum("_r").alias("n_repeat"))
+        .agg(F.count(F.lit(1)).alias("n_first"))
     )
-    return per_partition.join(repeats, partition, "left").select(
+    return per_partition.join(first_seen, partition, "left").select(
         F.col(partition).cast("int").alias("topic_partition"),
         F.col("n_messages").cast("bigint"),
         F.col("n_null").cast("bigint"),
         F.col("n_undecodable").cast("bigint"),
-        F.coalesce(F.col("n_repeat"), F.lit(0)).cast("bigint").alias("n_repeat"),
+        (F.col("n_messages") - F.col("n_null") - F.coalesce(F.col("n_first"), F.lit(0))).cast("bigint").alias("n_repeat"),
     )
 
 
