@@ -44,13 +44,15 @@ def audit_csv_lines(lines: DataFrame, quarantine: str | None = None) -> DataFram
     written with file name and line number to ``quarantine`` (Parquet) when it is given.
     """
     is_record = (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
+    # The parsed fields come out of a one-row generator: a filter on them (the quarantine) then
+    # stays above it instead of being pushed down with the parse copied into every field test.
     fields = lines.select(
         "file_name",
         "line_no",
         "line",
         (F.col("line") == F.lit("")).alias("is_blank"),
         is_record.alias("is_record"),
-        F.when(is_record, trip_line_fields(F.col("line"))).alias("_fields"),
+        F.explode_outer(F.array(F.when(is_record, trip_line_fields(F.col("line"))))).alias("_fields"),
     )
     classified = fields.select(
         "file_name", "line_no", "line", "is_blank", "is_record",

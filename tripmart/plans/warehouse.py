@@ -154,10 +154,11 @@ def load_day_partition(spark: SparkSession, table: str, source: DataFrame, day:
 def load_all_partitions(table: str, source: DataFrame) -> None:
     """Append every trip to the partition of its pickup day (NULL day: the default partition).
 
-    Each task writes the days it holds, sorted by day, so a day with a third of all trips is
-    still written by many tasks.
+    Rows are rebalanced by day before the write: adaptive execution gathers each day into few
+    files of a reasonable size and splits a day holding a large share of all trips over several
+    tasks, instead of every input task writing a small file into every day.
     """
-    source.select(*TRIP_COLUMNS, pickup_day().alias("dt")).write.insertInto(table)
+    source.select(*TRIP_COLUMNS, pickup_day().alias("dt")).hint("rebalance", "dt").write.insertInto(table)
 
 
 def mart_from_partitions(spark: SparkSession, table: str, codes: CodeTables,

@@ -41,12 +41,16 @@ class RunOptions:
     ``checkpoint``: folder for offsets and state (reuse it to resume).
     ``until_caught_up``: process what is available, then stop (``availableNow``); otherwise run
     every ``trigger`` until stopped.
+    ``state_partitions``: shards of the running state, fixed at the first start. The state has
+    one row per group (codes times days), so a few shards serve any input rate; input is still
+    read and pre-aggregated by as many tasks as the topic has partitions or files.
     """
 
     checkpoint: str
     until_caught_up: bool = True
     trigger: str = DEFAULT_TRIGGER
     max_messages_per_batch: int | None = None
+    state_partitions: int | None = 4
 
 
 # ---- plans ----------------------------------------------------------------------------------
@@ -62,16 +66,23 @@ def running_counts(trips: DataFrame) -> DataFrame:
 
 
 def payment_report(counts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Counts labelled with payment names, ordered by name and day, as JSON ``value`` text.
-
-    The names are attached after aggregating, so the join sees one row per code and day.
-    """
+    """Counts labelled with payment names as JSON ``value`` text, with the ``name`` and ``dt``
+    sort keys alongside. The names are attached after aggregating, so the join sees one row
+    per code and day."""
     named = joins.attach_payment(counts, payments)
-    return named.select(F.col("payment_name").alias("name"), "cnt", "dt").orderBy("name", "dt").select(
-        F.to_json(F.struct("name", "cnt", "dt")).alias("value")
+    return named.select(
+        F.to_json(F.struct(F.col("payment_name").alias("name"), "cnt", "dt")).alias("value"),
+        F.col("payment_name").alias("name"),
+        "dt",
     )
 
 
+def sorted_report(batch: DataFrame) -> DataFrame:
+    """A report snapshot ordered by name and day. The snapshot holds one row per payment name
+    and day, so it is sorted in a single task rather than with a sampled range shuffle."""
+    return batch.coalesce(1).sortWithinPartitions("name", "dt").select("value")
+
+
 def running_mart_state(trips: DataFrame) -> DataFrame:
     """Running sums behind the daily mart: exact cents and tip counts per mart key."""
     return (
@@ -124,8 +135,26 @@ def _start(df: DataFrame, run: RunOptions, mode: str, sink_fn=None, topic: Topic
         )
         for k, v in topic.kafka_options.items():
             writer = writer.option(k, v)
+    else:
+        writer = writer.foreachBatch(sink_fn)
+    return _start_with_partitions(df.sparkSession, writer, run.state_partitions)
+
+
+def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query whose state has ``partitions`` shards (kept in the checkpoint for later runs).
+
+    The state is one row per group, bounded by the key domain (codes times days), so a few shards
+    suffice however many messages arrive; the session setting is restored right after the start.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
         return writer.start()
-    return writer.foreachBatch(sink_fn).start()
+    finally:
+        spark.conf.set(key, old)
 
 
 def latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
@@ -151,8 +180,12 @@ def start_payment_report(spark: SparkSession, source: Topic, payments: DataFrame
     """Running trips per payment name and day, re-published as JSON after every batch."""
     messages = source.read_stream(spark, run.max_messages_per_batch)
     report = payment_report(running_counts(decoded_trips(messages)), payments)
-    sink = None if out.is_kafka else snapshot_writer(out.path, "text")
-    return _run(_start(report, run, "complete", sink, out, "payment_report"), run)
+    if out.is_kafka:
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            out.publish(sorted_report(batch))
+    else:
+        sink = snapshot_writer(out.path, "text", transform=sorted_report)
+    return _run(_start(report, run, "complete", sink, None, "payment_report"), run)
 
 
 def start_running_counts(spark: SparkSession, source: Topic, run: RunOptions, out_path: str) -> StreamingQuery:
