@@ -5,8 +5,8 @@
 - :func:`reduce_groups` hands every value of one key to a Python reducer as a stream of pandas
   batches (grouped ``applyInPandas`` in its iterator form), so a large group never has to fit
   in memory at once. A reducer that may be applied to partial results (a sum, a max) can be
-  declared ``combinable``: it then runs first on ``salts`` random slices of each key, and again
-  on the partial results, so a key holding a third of all rows is split over many tasks.
+  declared ``combinable``: each task then pre-reduces its own rows per key before the shuffle,
+  like a MapReduce combiner, so a hot key arrives at its reducer as one value per task.
 """
 
 from __future__ import annotations
@@ -54,62 +54,56 @@ def reduce_groups(
     fn: Callable[[Any, Iterator[pd.Series]], Any],
     result_type: str = "bigint",
     combinable: bool = False,
-    salts: int = 32,
+    combine_buffer_keys: int = 100_000,
 ) -> DataFrame:
     """Reduce all values of each key with ``fn(key, batches) -> result``; output ``(key, total)``.
 
-    ``batches`` yields pandas Series of the key's values, possibly several per key.
+    ``batches`` yields pandas Series of the key's values, possibly several per key. With
+    ``combinable``, each task first reduces the keys it holds (a combiner, flushed whenever
+    ``combine_buffer_keys`` keys are buffered), so only partial results are shuffled and a key
+    holding a third of all rows reaches its reducer as one value per task.
     """
     _ship_library()
     out_schema = f"{key} string, total {result_type}"
 
-    def run(data: DataFrame, vcol: str) -> DataFrame:
-        def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            series_iter = _values(batches, vcol)
-            try:
-                first_batch = next(series_iter)
-            except StopIteration:
-                return
-            first = first_batch[0]
-
-            def values() -> Iterator[pd.Series]:
-                yield first_batch[1]
-                for _, s in series_iter:
-                    yield s
-
-            yield pd.DataFrame({key: [first], "total": [fn(first, values())]})
-
-        return data.groupBy(key).applyInPandas(apply, out_schema)
-
-    if not combinable:
-        return run(df.select(key, value), value)
-    # The slice comes from the row position, not rand(), so a re-run task slices identically.
-    salted = df.select(key, value, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts)).cast("int").alias("__salt"))
-    partial_schema = f"{key} string, __salt int, total {result_type}"
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series_iter = _values(batches, value, with_salt=True)
+    def reduce_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series_iter = _values(batches, "__v")
         try:
-            (k, salt), s0 = next(series_iter)
+            k, first = next(series_iter)
         except StopIteration:
             return
 
         def values() -> Iterator[pd.Series]:
-            yield s0
+            yield first
             for _, s in series_iter:
                 yield s
 
-        yield pd.DataFrame({key: [k], "__salt": [salt], "total": [fn(k, values())]})
+        yield pd.DataFrame({key: [k], "total": [fn(k, values())]})
+
+    data = df.select(F.col(key), F.col(value).alias("__v"))
+    if combinable:
+        data = data.mapInPandas(_combiner(fn, key, combine_buffer_keys), f"{key} string, __v {result_type}")
+    return data.groupBy(key).applyInPandas(reduce_key, out_schema)
+
+
+def _combiner(fn, key: str, max_keys: int):
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            for k, group in pdf.groupby(key, sort=False)["__v"]:
+                partial = fn(k, iter([group]))
+                acc[k] = partial if k not in acc else fn(k, iter([pd.Series([acc[k], partial])]))
+            if len(acc) >= max_keys:
+                yield pd.DataFrame({key: list(acc), "__v": list(acc.values())})
+                acc = {}
+        if acc:
+            yield pd.DataFrame({key: list(acc), "__v": list(acc.values())})
 
-    partials = salted.groupBy(key, "__salt").applyInPandas(partial, partial_schema)
-    return run(partials.select(key, F.col("total").alias("__partial")), "__partial")
+    return combine
 
 
-def _values(batches: Iterator[pd.DataFrame], vcol: str, with_salt: bool = False):
+def _values(batches: Iterator[pd.DataFrame], vcol: str):
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        k = pdf.iloc[0, 0]
-        if with_salt:
-            k = (k, int(pdf["__salt"].iloc[0]))
-        yield k, pdf[vcol]
+        yield pdf.iloc[0, 0], pdf[vcol]
