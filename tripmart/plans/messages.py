@@ -85,7 +85,7 @@ def message_decode_audit_query(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_trip_messages_query(spark: SparkSession, tables: str, topic: Topic | None = None) -> DataFrame:
-    topic = topic or Topic("trips", path=new_dir(spark, "topic-trips"))
+    topic = topic or Topic("trips", path=new_dir(spark, "topic-trips"), file_format="json")
     publish_trip_lines(read_table(spark, tables, "trip_csv_lines"), topic)
     return published_trips(spark, topic)
 

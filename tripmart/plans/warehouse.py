@@ -105,15 +105,15 @@ def insert_by_position(spark: SparkSession, table: str, rows: DataFrame) -> None
 
 
 def load_code_tables(spark: SparkSession, codes: CodeTables, location: str) -> DataFrame:
-    """Declare the three code tables in ORC under ``location``, load each from a union of its
-    rows, and read every row back as ``(code_table, id, name)``."""
+    """Declare the three code tables in ORC under ``location``, load each from its rows by column
+    position, and read every row back as ``(code_table, id, name)``. Loading again appends."""
     db = create_database(spark, location)
     sources = {"vendor": codes.vendors, "rate": codes.rates, "payment": codes.payments}
     reads = []
     for name in CODE_TABLES:
         table = declare_orc_table(spark, f"{db}.{name}", "(id INT, name STRING)", f"{location}/{name}")
         rows = sources[name].select(F.col("id").cast("int"), F.col("name").cast("string"))
-        insert_by_position(spark, table, rows.unionAll(rows.limit(0)))
+        insert_by_position(spark, table, rows)
         reads.append(spark.table(table).select(F.lit(name).alias("code_table"), "id", "name"))
     out = reads[0]
     for r in reads[1:]:
