@@ -87,3 +87,27 @@ def test_archive_replay_is_harmless_and_counts_match_batch(spark, setup):
     counts = {(r["payment_type"], r["dt"]): r["cnt"] for r in live.latest_snapshot(spark, str(tmp / "counts")).collect()}
     batch = {(r["payment_type"], r["dt"]): r["cnt"] for r in live.running_counts(live.decoded_trips(topic.read(spark))).collect()}
     assert counts == batch and sum(counts.values()) == 4
+
+
+def test_console_preview_prints_each_snapshot(spark, setup, capfd):
+    topic, payments, tmp = setup
+    _publish(spark, topic, [_msg(1, "2024-01-01 08:00:00")])
+    live.start_payment_report(spark, topic, payments, live.RunOptions(checkpoint=str(tmp / "p")), None)
+    out = capfd.readouterr().out
+    assert "-- batch 0" in out and '{"name":"Card","cnt":1,"dt":"2024-01-01"}' in out
+
+
+def test_final_counts_do_not_depend_on_batch_cuts(spark, setup):
+    topic, payments, tmp = setup
+    msgs = spark.range(60).select(
+        F.encode(F.format_string('{"payment_type": %d, "tpep_pickup_datetime": "2024-01-%02d 10:00:00"}',
+                                 (F.col("id") % 3).cast("int"), (F.col("id") % 5 + 1).cast("int")), "UTF-8")
+        .alias("value"), F.col("id").alias("offset"))
+    results = []
+    for segment, cap in ((7, 7), (60, None), (13, 26)):
+        t = Topic("cut", path=str(tmp / f"t{segment}"), segment_size=segment)
+        t.publish(msgs, order_by="offset")
+        run = live.RunOptions(checkpoint=str(tmp / f"c{segment}"), max_messages_per_batch=cap)
+        live.start_running_counts(spark, t, run, str(tmp / f"o{segment}"))
+        results.append(sorted(map(tuple, live.latest_snapshot(spark, str(tmp / f"o{segment}")).collect())))
+    assert results[0] == results[1] == results[2] and sum(r[2] for r in results[0]) == 60

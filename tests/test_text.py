@@ -96,3 +96,11 @@ def test_line_tokens_positions(spark):
     df = spark.createDataFrame([("f", 1, "  x y z "), ("f", 2, "")], "file_name string, line_no long, line string")
     got = [tuple(r) for r in text.line_tokens(df, keep=["file_name", "line_no"]).orderBy("pos").collect()]
     assert got == [("f", 1, 1, "x"), ("f", 1, 2, "y"), ("f", 1, 3, "z")]
+
+
+def test_counts_do_not_depend_on_partitioning(spark, tables_sf001):
+    lines = spark.read.parquet(f"{tables_sf001}/text_lines.parquet")
+    base = text.word_counts(lines)
+    for n in (1, 3, 17):
+        other = text.word_counts(lines.repartition(n))
+        assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0

@@ -175,12 +175,24 @@ def _run(query: StreamingQuery, run: RunOptions) -> StreamingQuery:
 
 # ---- jobs -----------------------------------------------------------------------------------
 
+def console_preview(batch: DataFrame, batch_id: int) -> None:
+    """A ``foreachBatch`` function printing the whole snapshot, untruncated, for watching a job."""
+    print(f"-- batch {batch_id}")
+    batch.show(batch.count(), truncate=False)
+
+
 def start_payment_report(spark: SparkSession, source: Topic, payments: DataFrame, run: RunOptions,
-                         out: Topic) -> StreamingQuery:
-    """Running trips per payment name and day, re-published as JSON after every batch."""
+                         out: Topic | None) -> StreamingQuery:
+    """Running trips per payment name and day, re-published as JSON after every batch.
+
+    ``out`` is the report topic; ``None`` prints each sorted snapshot to the console instead.
+    """
     messages = source.read_stream(spark, run.max_messages_per_batch)
     report = payment_report(running_counts(decoded_trips(messages)), payments)
-    if out.is_kafka:
+    if out is None:
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            console_preview(sorted_report(batch), batch_id)
+    elif out.is_kafka:
         def sink(batch: DataFrame, batch_id: int) -> None:
             out.publish(sorted_report(batch))
     else:
