@@ -39,6 +39,26 @@ def payment_revenue(trips: DataFrame, payments: DataFrame) -> DataFrame:
     return out.orderBy(F.col("total_sum_amount").asc_nulls_first(), "name")
 
 
+def payment_revenue_sql(spark: SparkSession, trips: DataFrame, payments: DataFrame, pickup_literal: str) -> DataFrame:
+    """Revenue per payment name over trips whose pickup equals ``pickup_literal``, in Spark SQL.
+
+    Written as a comma join with the join condition and the filter in ``WHERE``; Catalyst plans it
+    as a broadcast equi-join. The literal is read as a timestamp, so a bare date means midnight.
+    """
+    from tripmart.workspace import unique_name
+
+    t, p = unique_name("trips"), unique_name("payment")
+    trips.createOrReplaceTempView(t)
+    payments.createOrReplaceTempView(p)
+    return spark.sql(
+        f"""SELECT p.name, CAST(SUM(CAST(ROUND(t.total_amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_sum_amount
+            FROM {t} t, {p} p
+            WHERE p.id = t.payment_type AND t.tpep_pickup_datetime = CAST(:pickup AS TIMESTAMP_NTZ)
+            GROUP BY p.name ORDER BY 2""",
+        args={"pickup": pickup_literal},
+    )
+
+
 def payment_trip_counts(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Trips per payment name, largest count first."""
     out = _per_payment_name(trips.select("payment_type", F.lit(None).cast("double").alias("total_amount")),
@@ -101,8 +121,7 @@ def payment_code_counts_query(spark: SparkSession, tables: str) -> DataFrame:
 def payment_revenue_at_instant_query(spark: SparkSession, tables: str,
                                      day: str | _dt.date = DEFAULT_DAY) -> DataFrame:
     """Revenue per payment name over trips picked up exactly at midnight of ``day``."""
-    trips = filters.at_instant(trip_records(spark, tables), day)
-    return payment_revenue(trips, read_table(spark, tables, "payment_codes"))
+    return payment_revenue_sql(spark, trip_records(spark, tables), read_table(spark, tables, "payment_codes"), str(day))
 
 
 def payment_revenue_by_day_query(spark: SparkSession, tables: str,
