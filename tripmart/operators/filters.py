@@ -17,19 +17,21 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
+def midnight(day: str | _dt.date):
+    """Midnight of ``day`` as a wall-clock literal (no time zone is involved)."""
+    return F.lit(f"{_as_date(day).isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def at_instant(df: DataFrame, day: str | _dt.date, ts: str = "tpep_pickup_datetime") -> DataFrame:
     """Rows whose timestamp equals midnight of ``day`` exactly.
 
     This is what comparing a timestamp with a date literal does: the literal is midnight, so any
     later time of the day does not match.
     """
-    midnight = _dt.datetime.combine(_as_date(day), _dt.time())
-    return df.where(F.col(ts) == F.lit(midnight).cast("timestamp_ntz"))
+    return df.where(F.col(ts) == midnight(day))
 
 
 def on_day(df: DataFrame, day: str | _dt.date, ts: str = "tpep_pickup_datetime") -> DataFrame:
     """Rows whose timestamp falls on calendar ``day``: a half-open range, so it stays sargable."""
     d = _as_date(day)
-    start = F.lit(_dt.datetime.combine(d, _dt.time())).cast("timestamp_ntz")
-    end = F.lit(_dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time())).cast("timestamp_ntz")
-    return df.where((F.col(ts) >= start) & (F.col(ts) < end))
+    return df.where((F.col(ts) >= midnight(d)) & (F.col(ts) < midnight(d + _dt.timedelta(days=1))))

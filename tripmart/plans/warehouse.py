@@ -166,7 +166,9 @@ def mart_from_partitions(spark: SparkSession, table: str, codes: CodeTables,
     """The labelled daily mart over days ``first``..``last``; only those partitions are read."""
     f = _dt.date.fromisoformat(str(first))
     la = _dt.date.fromisoformat(str(last))
-    trips = spark.table(table).where((F.col("dt") >= F.lit(f)) & (F.col("dt") <= F.lit(la)))
+    trips = spark.table(table).where(
+        (F.col("dt") >= F.lit(f.isoformat()).cast("date")) & (F.col("dt") <= F.lit(la.isoformat()).cast("date"))
+    )
     aggregate = mart_plan.daily_aggregate(trips)
     return mart_plan.label(aggregate, codes)
 

@@ -23,8 +23,11 @@ def work_root(spark: SparkSession) -> str:
     a private temporary folder is created and set as the checkpoint directory; on a cluster an
     unset value is an error, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
