@@ -151,6 +151,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_sf001, tables_odd, query, sql):
+def test_matches_sql(spark, tables_sf001, tables_odd, query, sql):
     assert_same(query(spark, tables_sf001), tables_sf001, sql)
     assert_same(query(spark, tables_odd), tables_odd, sql)

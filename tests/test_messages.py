@@ -15,7 +15,7 @@ from tripmart.sources.topic import Topic
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_decode_and_audit_match_reference_sql(spark, which):
+def test_decode_and_audit_match_sql(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
     assert_same(messages.trip_message_decode_query(spark, folder), folder, messages.TRIP_MESSAGE_DECODE_SQL)
     assert_same(messages.message_decode_audit_query(spark, folder), folder, messages.MESSAGE_DECODE_AUDIT_SQL)

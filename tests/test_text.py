@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_sf001, query, sql):
+def test_matches_sql(spark, tables_sf001, query, sql):
     assert_same(query(spark, tables_sf001), tables_sf001, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
-def test_matches_reference_sql_on_odd_tables(spark, tables_odd, query, sql):
+def test_matches_sql_on_odd_tables(spark, tables_odd, query, sql):
     assert_same(query(spark, tables_odd), tables_odd, sql)
 
 

@@ -148,7 +148,7 @@ def csv_line_audit_query(spark: SparkSession, tables: str, quarantine: str | Non
     return audit_csv_lines(read_table(spark, tables, "trip_csv_lines"), quarantine)
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 # Fields of a CSV line: commas outside double quotes split, quotes are removed, empty is NULL.
 _FIELDS = r"""list_transform(regexp_extract_all(',' || line, ',("[^"]*"|[^,"]*)', 1),

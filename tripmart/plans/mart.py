@@ -102,7 +102,7 @@ def daily_trip_mart_typed_query(spark: SparkSession, tables: str, jdbc: JdbcTarg
     return run_daily_mart(trip_records(spark, tables), code_tables(spark, tables), jdbc=jdbc).mart
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 _VENDOR_INT = "CASE WHEN regexp_full_match(vendor_id, '[+-]?[0-9]+') THEN TRY_CAST(vendor_id AS BIGINT) END"
 

@@ -90,7 +90,7 @@ def publish_trip_messages_query(spark: SparkSession, tables: str, topic: Topic |
     return published_trips(spark, topic)
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 MESSAGE_DECODE_AUDIT_SQL = """
 WITH t AS (SELECT topic_partition, msg_offset, value, TRY(decode(value)) AS s FROM trip_messages),

@@ -134,7 +134,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_pairs(spark, path, "word", "cnt")
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 _WS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")

@@ -147,7 +147,7 @@ def trip_json_encode_query(spark: SparkSession, tables: str) -> DataFrame:
     return trip_records(spark, tables).select(encode_trip().alias("value"))
 
 
-# ---- reference SQL (DuckDB dialect) over the same tables -----------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 _VENDOR_INT = "CASE WHEN regexp_full_match(vendor_id, '[+-]?[0-9]+') THEN TRY_CAST(vendor_id AS BIGINT) END"
 _EXACT = "CAST(SUM(CAST({c} AS DECIMAL(18,2))) AS DOUBLE)"

@@ -189,7 +189,7 @@ def dimension_tables_load_query(spark: SparkSession, tables: str, location: str
     return load_code_tables(spark, code_tables(spark, tables), location or new_dir(spark, "code-db"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 TRIP_ORC_ROUNDTRIP_SQL = "SELECT * FROM trip_records"
 
