@@ -104,3 +104,12 @@ def test_counts_do_not_depend_on_partitioning(spark, tables_sf001):
     for n in (1, 3, 17):
         other = text.word_counts(lines.repartition(n))
         assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_external_mapper_program_equals_builtin(spark, tables_sf001, tmp_path):
+    script = tmp_path / "mapper.py"
+    script.write_text("import sys\nfor line in sys.stdin:\n    for word in line.split():\n        print(word + '\\t1')\n")
+    lines = spark.read.parquet(f"{tables_sf001}/text_lines.parquet")
+    a = text.word_counts(lines)
+    b = text.word_count_with_program(lines, f"python3 {script}")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

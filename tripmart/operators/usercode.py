@@ -2,6 +2,9 @@
 
 - :func:`flat_map_pairs` runs a Python function that turns one record into any number of
   ``(key, value)`` pairs, as an Arrow-batched Python UDTF joined laterally to the input.
+- :func:`pipe_through_program` streams records through an external program's stdin and reads
+  tab-separated rows from its stdout (Spark SQL script transformation), for mapper programs
+  written for line-oriented streaming jobs. The command must be runnable on every executor.
 - :func:`reduce_groups` hands every value of one key to a Python reducer as a stream of pandas
   batches (grouped ``applyInPandas`` in its iterator form), so a large group never has to fit
   in memory at once. A reducer that may be applied to partial results (a sum, a max) can be
@@ -47,6 +50,22 @@ def flat_map_pairs(
     return df.select(column).lateralJoin(pairs_udtf(F.col(column).outer())).select("key", "value")
 
 
+def pipe_through_program(df: DataFrame, column: str, command: str,
+                         out_schema: str = "key string, value bigint") -> DataFrame:
+    """Run ``command`` once per task, writing ``column`` one value per line to its stdin and reading
+    ``out_schema`` rows, tab-separated, from its stdout. NULL values are not sent."""
+    from tripmart.workspace import unique_name
+
+    spark = df.sparkSession
+    view = unique_name("program_input")
+    df.where(F.col(column).isNotNull()).select(column).createOrReplaceTempView(view)
+    quoted = command.replace("\\", "\\\\").replace("'", "\\'")
+    tab = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t'"
+    return spark.sql(
+        f"SELECT TRANSFORM({column}) {tab} USING '{quoted}' AS ({out_schema}) {tab} FROM {view}"
+    )
+
+
 def reduce_groups(
     df: DataFrame,
     key: str,

@@ -89,6 +89,14 @@ def word_count_with_user_code(lines: DataFrame, mapper=python_split_pairs, line:
     return pairs.groupBy(F.col("key").alias("word")).agg(F.sum("value").cast("bigint").alias("cnt"))
 
 
+def word_count_with_program(lines: DataFrame, command: str, line: str = "line") -> DataFrame:
+    """Word count whose map step is an external program printing ``word<TAB>count`` lines."""
+    from tripmart.operators.usercode import pipe_through_program
+
+    pairs = pipe_through_program(lines, line, command, "key string, value bigint")
+    return pairs.groupBy(F.col("key").alias("word")).agg(F.sum("value").cast("bigint").alias("cnt"))
+
+
 def pair_totals_with_user_code(lines: DataFrame, reducer=sum_counts, line: str = "line",
                                combinable: bool = True) -> DataFrame:
     """Key totals whose reduce step is a Python function over all counts of one key."""
