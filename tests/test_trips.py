@@ -29,6 +29,8 @@ CASES = [
     (mart.daily_sum_avg_query, mart.DAILY_SUM_AVG_SQL),
     (mart.daily_trip_mart_typed_query, mart.DAILY_TRIP_MART_TYPED_SQL),
     (mart.daily_mart_sorted_query, mart.DAILY_MART_SORTED_SQL),
+    (trips.zone_daily_pickups_query, trips.ZONE_DAILY_PICKUPS_SQL),
+    (trips.trip_repeat_audit_query, trips.TRIP_REPEAT_AUDIT_SQL),
 ]
 
 
@@ -100,3 +102,11 @@ def test_code_tables_are_broadcast_only_under_the_bound(spark):
     assert "broadcast" in plan.lower()
     big = joins.bounded_broadcast(spark.range(10).select(F.col("id").cast("int"), F.lit("x").alias("name")), max_rows=5)
     assert "broadcast" not in big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_repeat_audit_counts_extra_copies(spark):
+    day = dt.datetime(2024, 1, 19, 8)
+    rows = [_trip("1", day, 1, 1, 5.0, 1.0)] * 3 + [_trip("2", day, 1, 1, 5.0, 1.0)] + [_trip(None, None)] * 2
+    got = {r["dt"]: (r["n_repeat_groups"], r["n_extra_rows"])
+           for r in trips.repeated_rows_by_day(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
+    assert got == {day.date(): (1, 2), None: (1, 1)}

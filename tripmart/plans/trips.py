@@ -142,6 +142,33 @@ def payment_day_trip_counts_query(spark: SparkSession, tables: str) -> DataFrame
     return payment_day_counts(trip_records(spark, tables), read_table(spark, tables, "payment_codes"))
 
 
+def zone_daily_pickups_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips and exact revenue per pickup zone and pickup day (NULL keys form groups).
+
+    Zones are heavily skewed (one zone holds about a tenth of all trips); the aggregation combines
+    partially in every task, so the hot zone costs one row per task and day in the shuffle.
+    """
+    trips = trip_records(spark, tables)
+    return trips.groupBy("pulocation_id", agg.pickup_day().alias("dt")).agg(
+        F.count(F.lit(1)).alias("cnt"), dollars(F.sum(cents(F.col("total_amount")))).alias("total_sum_amount")
+    )
+
+
+def repeated_rows_by_day(trips: DataFrame) -> DataFrame:
+    """Per pickup day: groups of rows equal in all columns that occur more than once, and the
+    number of extra copies. Copies are counted with partial aggregation, so even a group of
+    copies holding a large share of the rows is combined inside every task first."""
+    copies = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return copies.groupBy(agg.pickup_day().alias("dt")).agg(
+        F.count(F.lit(1)).alias("n_repeat_groups"), F.sum(F.col("_n") - 1).cast("bigint").alias("n_extra_rows")
+    )
+
+
+def trip_repeat_audit_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact repeated trip rows per pickup day, to size resent rows before they reach the mart."""
+    return repeated_rows_by_day(trip_records(spark, tables))
+
+
 def trip_json_encode_query(spark: SparkSession, tables: str) -> DataFrame:
     """Each trip as one JSON object text, NULL fields left out."""
     return trip_records(spark, tables).select(encode_trip().alias("value"))
@@ -211,3 +238,14 @@ SELECT p.name, CAST(t.tpep_pickup_datetime AS DATE) AS dt, COUNT(*) AS cnt
 FROM trip_records t JOIN payment_codes p ON p.id = t.payment_type
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+ZONE_DAILY_PICKUPS_SQL = f"""
+SELECT pulocation_id, CAST(tpep_pickup_datetime AS DATE) AS dt, COUNT(*) AS cnt,
+       {_EXACT.format(c='total_amount')} AS total_sum_amount
+FROM trip_records GROUP BY 1, 2"""
+
+TRIP_REPEAT_AUDIT_SQL = f"""
+WITH g AS (SELECT {', '.join(TRIP_COLUMNS)}, COUNT(*) AS n FROM trip_records
+           GROUP BY {', '.join(TRIP_COLUMNS)} HAVING COUNT(*) > 1)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, COUNT(*) AS n_repeat_groups, CAST(SUM(n - 1) AS BIGINT) AS n_extra_rows
+FROM g GROUP BY 1"""
