@@ -154,3 +154,12 @@ CASES = [
 def test_matches_sql(spark, tables_sf001, tables_odd, query, sql):
     assert_same(query(spark, tables_sf001), tables_sf001, sql)
     assert_same(query(spark, tables_odd), tables_odd, sql)
+
+
+def test_store_options_reach_the_read(spark, csv_dir):
+    from tripmart.sources.files import object_store_options
+
+    opts = object_store_options("http://store.example:9000", anonymous=True)
+    assert opts == {"fs.s3a.endpoint": "http://store.example:9000",
+                    "fs.s3a.aws.credentials.provider": "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"}
+    assert landing.glob_scan(spark, "file://" + csv_dir, "trips_2023-1*", store_options=opts).count() == 5

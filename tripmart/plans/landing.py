@@ -82,9 +82,11 @@ def narrow_scan(spark: SparkSession, path: str) -> DataFrame:
     return src.read_trip_csv_narrow(spark, path)
 
 
-def glob_scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Typed trips of only the files under ``root`` whose names match ``pattern``."""
-    return src.read_trip_csv(spark, src.glob_uri(root, pattern))
+def glob_scan(spark: SparkSession, root: str, pattern: str,
+              store_options: dict[str, str] | None = None) -> DataFrame:
+    """Typed trips of only the files under ``root`` (a local path or a store URI such as
+    ``s3a://bucket/prefix``) whose names match ``pattern``."""
+    return src.read_trip_csv(spark, src.glob_uri(root, pattern), store_options=store_options)
 
 
 def inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -102,10 +104,11 @@ def tail(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return file_ops.file_tail(file_ops.scan_lines(spark, path), n)
 
 
-def copy_matching(spark: SparkSession, root: str, pattern: str, dest: str) -> DataFrame:
+def copy_matching(spark: SparkSession, root: str, pattern: str, dest: str,
+                  store_options: dict[str, str] | None = None) -> DataFrame:
     """Copy the records of files matching ``pattern`` to ``dest``, split by source file name,
     and return the copy read back as ``(source_file, line)``."""
-    lines = src.read_lines(spark, src.glob_uri(root, pattern), with_file=True)
+    lines = src.read_lines(spark, src.glob_uri(root, pattern), with_file=True, store_options=store_options)
     text_sink.copy_files(lines, dest)
     return text_sink.read_copied_files(spark, dest)
 

@@ -14,24 +14,28 @@ from tripmart.functions.csv import TRIP_CSV_OPTIONS
 from tripmart.schemas import NARROW_SCHEMA, TRIP_SCHEMA
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_file: bool = False,
+               store_options: dict[str, str] | None = None) -> DataFrame:
     """Every line of every file under ``path`` as ``line``; optionally with ``source_file``."""
-    df = spark.read.text(path)
+    df = spark.read.options(**(store_options or {})).text(path)
     cols = [F.col("value").alias("line")]
     if with_file:
         cols.append(F.col("_metadata.file_name").alias("source_file"))
     return df.select(*cols)
 
 
-def read_trip_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str, header: bool = True,
+                  store_options: dict[str, str] | None = None) -> DataFrame:
     """Typed trips from CSV files with the declared 18-column schema.
 
     The first line of each file is skipped as a header (its spelling does not matter); blank
     lines are skipped; fields bind by position; a bad or missing field is NULL; extra fields are
-    ignored. Filters and column selections on the result reach the scan.
+    ignored. Filters and column selections on the result reach the scan. ``store_options``
+    (see :func:`object_store_options`) configure the file system for this read only.
     """
     return (
         spark.read.schema(TRIP_SCHEMA)
+        .options(**(store_options or {}))
         .options(**TRIP_CSV_OPTIONS)
         .option("header", str(header).lower())
         .csv(path)
@@ -54,7 +58,11 @@ def glob_uri(root: str, pattern: str) -> str:
 
 
 def object_store_options(endpoint: str | None = None, anonymous: bool = False) -> dict[str, str]:
-    """Hadoop options for reading an S3-compatible store: an endpoint and anonymous access."""
+    """Hadoop options for reading an S3-compatible store: an endpoint and anonymous access.
+
+    File sources copy reader options into the Hadoop configuration of that read, so these can be
+    passed as ``store_options`` to the readers here.
+    """
     opts: dict[str, str] = {}
     if endpoint:
         opts["fs.s3a.endpoint"] = endpoint
