@@ -24,10 +24,10 @@ def test_positions_match_a_global_row_number(spark):
 
 def test_mart_plan_has_one_trip_shuffle_and_broadcast_joins(spark, tables_sf001):
     out = mart.daily_trip_mart_typed_query(spark, tables_sf001)
-    plan = _plan(out)
-    assert plan.count("BroadcastHashJoin") + plan.count("BroadcastNestedLoopJoin") >= 3 or "AdaptiveSparkPlan" in plan
     phys = out._jdf.queryExecution().sparkPlan().toString()
     assert phys.count("BroadcastHashJoin") == 3
+    planned = out._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning") == 1 and "partial_sum" in planned
     # Only the aggregate's shuffle touches trip rows: the joins run on the aggregate.
     assert "PythonUDF" not in phys and "ArrowEvalPython" not in phys
 

@@ -93,6 +93,15 @@ def test_preview_is_ordered_and_numbered(spark, tables_sf001):
     assert [r["position"] for r in head] == list(range(1, 101))
     keys = [(r["dt"], r["vendor_id"]) for r in head]
     assert keys == sorted(keys, key=lambda k: (-(k[0].toordinal() if k[0] else -10**9), k[1] or ""))
+    assert not run.aggregate.is_cached
+
+
+def test_aggregate_is_shared_when_cached(spark, tables_sf001):
+    codes = CodeTables(*(spark.read.parquet(f"{tables_sf001}/{n}.parquet")
+                         for n in ("vendor_codes", "rate_codes", "payment_codes")))
+    run = mart.run_daily_mart(spark.read.parquet(f"{tables_sf001}/trip_records.parquet"), codes, cache=True)
+    assert run.aggregate.is_cached
+    assert "InMemoryRelation" in run.mart._jdf.queryExecution().optimizedPlan().toString()
     run.aggregate.unpersist()
 
 

@@ -69,13 +69,18 @@ def run_daily_mart(
     jdbc: JdbcTarget | None = None,
     show_preview: bool = False,
     preview_rows: int = 100,
+    cache: bool | None = None,
 ) -> MartRun:
     """Compute the aggregate once, preview it, label it and append it to ``jdbc`` if given.
 
-    A rerun with the same target appends the rows again. The aggregate stays cached for the
-    returned frames; call ``run.aggregate.unpersist()`` when done with them.
+    A rerun with the same target appends the rows again. The aggregate is cached when it has two
+    consumers here (a shown preview and an export), or when ``cache`` is true; then call
+    ``run.aggregate.unpersist()`` when done. Uncached, the returned frames stay lazy, and
+    adaptive execution keeps the freedom to size the aggregate's shuffle.
     """
-    aggregate = daily_aggregate(trips).persist()
+    aggregate = daily_aggregate(trips)
+    if cache or (cache is None and show_preview and jdbc is not None):
+        aggregate = aggregate.persist()
     head = preview(aggregate, preview_rows)
     if show_preview:
         head.show(preview_rows, truncate=False)
