@@ -111,3 +111,19 @@ def test_final_counts_do_not_depend_on_batch_cuts(spark, setup):
         live.start_running_counts(spark, t, run, str(tmp / f"o{segment}"))
         results.append(sorted(map(tuple, live.latest_snapshot(spark, str(tmp / f"o{segment}")).collect())))
     assert results[0] == results[1] == results[2] and sum(r[2] for r in results[0]) == 60
+
+
+def test_timed_trigger_runs_until_stopped(spark, setup):
+    topic, payments, tmp = setup
+    _publish(spark, topic, [_msg(1, "2024-01-02 08:00:00")])
+    run = live.RunOptions(checkpoint=str(tmp / "timed"), until_caught_up=False, trigger="1 second")
+    out = Topic("report", path=str(tmp / "timed-report"))
+    q = live.start_payment_report(spark, topic, payments, run, out)
+    try:
+        assert q.isActive
+        q.processAllAvailable()
+        _publish(spark, topic, [_msg(1, "2024-01-02 09:00:00")])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert _report(spark, out.path) == {("Card", "2024-01-02"): 2}
