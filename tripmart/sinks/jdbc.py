@@ -3,8 +3,8 @@
 Connection settings are parameters; credentials never live in code. The write appends, so
 running a load twice stores its rows twice. Each task opens its own connection and inserts in
 batches; ``num_partitions`` caps concurrent connections to the database. A task that is retried
-after a lost executor inserts its rows again unless the database rejects duplicates, so a
-target with a key on the mart's four group columns makes the export exactly-once.
+after a lost executor inserts its rows again; a key on the target's group columns turns such a
+repeat into a failed insert instead of a silent extra row.
 """
 
 from __future__ import annotations
