@@ -105,15 +105,19 @@ def insert_by_position(spark: SparkSession, table: str, rows: DataFrame) -> None
 
 
 def load_code_tables(spark: SparkSession, codes: CodeTables, location: str) -> DataFrame:
-    """Declare the three code tables in ORC under ``location``, load each from its rows by column
-    position, and read every row back as ``(code_table, id, name)``. Loading again appends."""
+    """Declare the three code tables in ORC under ``location`` and fill them from one union of all
+    code rows (tagged by table), each by column position; read every row back as
+    ``(code_table, id, name)``. Duplicates are kept and loading again appends."""
     db = create_database(spark, location)
     sources = {"vendor": codes.vendors, "rate": codes.rates, "payment": codes.payments}
+    union = None
+    for name in CODE_TABLES:
+        rows = sources[name].select(F.lit(name).alias("code_table"), F.col("id").cast("int"), F.col("name").cast("string"))
+        union = rows if union is None else union.unionAll(rows)
     reads = []
     for name in CODE_TABLES:
         table = declare_orc_table(spark, f"{db}.{name}", "(id INT, name STRING)", f"{location}/{name}")
-        rows = sources[name].select(F.col("id").cast("int"), F.col("name").cast("string"))
-        insert_by_position(spark, table, rows)
+        insert_by_position(spark, table, union.where(F.col("code_table") == F.lit(name)).select("id", "name"))
         reads.append(spark.table(table).select(F.lit(name).alias("code_table"), "id", "name"))
     out = reads[0]
     for r in reads[1:]:
