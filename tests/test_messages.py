@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same
+from tests.conftest import assert_same, data_root
 from tripmart.plans import landing, messages
 from tripmart.schemas import TRIP_COLUMNS
 from tripmart.sources.topic import Topic
@@ -16,7 +16,7 @@ from tripmart.sources.topic import Topic
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_decode_and_audit_match_sql(spark, which):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    folder = os.path.join(data_root(), which)
     assert_same(messages.trip_message_decode_query(spark, folder), folder, messages.TRIP_MESSAGE_DECODE_SQL)
     assert_same(messages.message_decode_audit_query(spark, folder), folder, messages.MESSAGE_DECODE_AUDIT_SQL)
 

@@ -22,6 +22,13 @@ def test_positions_match_a_global_row_number(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_positions_under_ties_are_gapless_and_ordered(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 4).alias("g"), F.col("id").alias("v"))
+    rows = with_position(df, [F.col("g").asc()], partitions=5).orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(1, 3001))
+    assert [r["g"] for r in rows] == sorted(r["g"] for r in rows)
+
+
 def test_mart_plan_has_one_trip_shuffle_and_broadcast_joins(spark, tables_sf001):
     out = mart.daily_trip_mart_typed_query(spark, tables_sf001)
     phys = out._jdf.queryExecution().sparkPlan().toString()
