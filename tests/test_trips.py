@@ -119,3 +119,13 @@ def test_repeat_audit_counts_extra_copies(spark):
     got = {r["dt"]: (r["n_repeat_groups"], r["n_extra_rows"])
            for r in trips.repeated_rows_by_day(spark.createDataFrame(rows, TRIP_SCHEMA)).collect()}
     assert got == {day.date(): (1, 2), None: (1, 1)}
+
+
+def test_preview_consumer_reads_the_cached_aggregate(spark, tables_sf001):
+    codes = CodeTables(*(spark.read.parquet(f"{tables_sf001}/{n}.parquet")
+                         for n in ("vendor_codes", "rate_codes", "payment_codes")))
+    seen = []
+    run = mart.run_daily_mart(spark.read.parquet(f"{tables_sf001}/trip_records.parquet"), codes,
+                              on_preview=lambda head: seen.append(head.count()), cache=True)
+    assert seen == [100] and run.aggregate.is_cached and run.mart.count() > 0
+    run.aggregate.unpersist()

@@ -129,9 +129,10 @@ def payment_trip_counts_csv(spark: SparkSession, path: str, payments: DataFrame)
 
 
 def daily_mart_csv(spark: SparkSession, path: str, codes: CodeTables, jdbc: JdbcTarget | None = None,
-                   show_preview: bool = False) -> mart_plan.MartRun:
+                   show_preview: bool = False, on_preview=None, cache: bool | None = None) -> mart_plan.MartRun:
     """The labelled daily mart from CSV trip files, previewed and optionally appended over JDBC."""
-    return mart_plan.run_daily_mart(typed_scan(spark, path), codes, jdbc=jdbc, show_preview=show_preview)
+    return mart_plan.run_daily_mart(typed_scan(spark, path), codes, jdbc=jdbc, show_preview=show_preview,
+                                    on_preview=on_preview, cache=cache)
 
 
 def export_mart_csv(spark: SparkSession, mart: DataFrame, out: str) -> DataFrame:

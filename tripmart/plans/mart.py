@@ -70,20 +70,25 @@ def run_daily_mart(
     show_preview: bool = False,
     preview_rows: int = 100,
     cache: bool | None = None,
+    on_preview=None,
 ) -> MartRun:
     """Compute the aggregate once, preview it, label it and append it to ``jdbc`` if given.
 
-    A rerun with the same target appends the rows again. The aggregate is cached when it has two
-    consumers here (a shown preview and an export), or when ``cache`` is true; then call
-    ``run.aggregate.unpersist()`` when done. Uncached, the returned frames stay lazy, and
-    adaptive execution keeps the freedom to size the aggregate's shuffle.
+    A rerun with the same target appends the rows again. ``on_preview`` receives the preview
+    DataFrame (for example to log or store it); ``show_preview`` prints it. The aggregate is
+    cached when it has two consumers here (a preview and an export), or when ``cache`` is true;
+    then call ``run.aggregate.unpersist()`` when done. Uncached, the returned frames stay lazy,
+    and adaptive execution keeps the freedom to size the aggregate's shuffle.
     """
     aggregate = daily_aggregate(trips)
-    if cache or (cache is None and show_preview and jdbc is not None):
+    previewed = show_preview or on_preview is not None
+    if cache or (cache is None and previewed and jdbc is not None):
         aggregate = aggregate.persist()
     head = preview(aggregate, preview_rows)
     if show_preview:
         head.show(preview_rows, truncate=False)
+    if on_preview is not None:
+        on_preview(head)
     mart = label(aggregate, codes)
     if jdbc is not None:
         append_jdbc(mart, jdbc)
