@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tests.conftest import assert_same
 from tripmart.plans import text
 
@@ -113,3 +115,27 @@ def test_external_mapper_program_equals_builtin(spark, tables_sf001, tmp_path):
     a = text.word_counts(lines)
     b = text.word_count_with_program(lines, f"python3 {script}")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _python_pair_totals(lines):
+    """Brute force: strip with Python, split at the first tab, keep optionally signed digit counts."""
+    import re
+
+    totals = {}
+    for raw in lines:
+        line = raw.strip()
+        if "\t" not in line:
+            continue
+        key, count = line.split("\t", 1)
+        if not re.fullmatch(r"[+-]?[0-9]+", count, flags=re.ASCII):
+            continue
+        totals[key] = totals.get(key, 0) + int(count)
+    return totals
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab A+-0123.9x\t") + ["　", "\x1c", "\xa0"]),
+                        max_size=10), max_size=12))
+def test_pair_totals_equal_brute_force(spark, lines):
+    got = {r[0]: r[1] for r in text.pair_totals(_lines(spark, lines)).collect()} if lines else {}
+    assert got == _python_pair_totals(lines)
