@@ -53,8 +53,9 @@ def declare_narrow_csv_table(spark: SparkSession, db: str, csv_path: str, table:
     It is declared without header skipping, which is switched on afterwards.
     """
     cols = ", ".join(f"{c} STRING" for c in NARROW_FIELDS)
+    opts = {k: v for k, v in TRIP_CSV_OPTIONS.items() if not k.startswith("timestamp")}
     spark.sql(
-        f"CREATE TABLE {db}.{table} ({cols}) USING csv OPTIONS ('mode' = 'PERMISSIVE') "
+        f"CREATE TABLE {db}.{table} ({cols}) USING csv OPTIONS ({_options_sql(opts)}) "
         f"LOCATION {_sql_str(csv_path)}"
     )
     enable_header_skipping(spark, f"{db}.{table}")
