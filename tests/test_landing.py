@@ -138,7 +138,7 @@ def test_mart_export_round_trip(spark, csv_dir, tmp_path):
     run = landing.daily_mart_csv(spark, csv_dir, codes)
     out = str(tmp_path / "export")
     _write(out, "stale.csv", ["old"])
-    back = landing.export_mart_csv(spark, run.mart, out)
+    back = landing.export_mart_csv(spark, run.mart, out, replace=True)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, run.mart.collect()))
     assert not os.path.exists(os.path.join(out, "stale.csv"))
     assert any("Two" in open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))

@@ -83,8 +83,10 @@ def test_shards_hold_each_key_once_and_sorted(spark, tmp_path):
     assert len(seen) == len(set(seen)) == 97 + 13
     back = {r["word"]: r["cnt"] for r in text.read_word_counts(spark, out).collect()}
     assert back["w0"] == 21 and sum(back.values()) == 4000
-    # Replacing the folder leaves nothing of the earlier run.
-    text.write_word_counts(text.word_counts(_lines(spark, ["only"])), out, shards=10)
+    # Writing over an existing folder needs an explicit replace, which leaves nothing of the earlier run.
+    with pytest.raises(Exception):
+        text.write_word_counts(text.word_counts(_lines(spark, ["only"])), out, shards=10)
+    text.write_word_counts(text.word_counts(_lines(spark, ["only"])), out, shards=10, replace=True)
     assert [r[0] for r in spark.read.text(out).collect()] == ["only\t1"]
 
 

@@ -37,11 +37,12 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", *[F.col(f"t.{c}").alias(c) for c in TRIP_COLUMNS])
 
 
-def audit_csv_lines(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+def audit_csv_lines(lines: DataFrame, quarantine: str | None = None, replace: bool = False) -> DataFrame:
     """Per file: all lines, blank lines, records and malformed records.
 
     Malformed records (other than 18 fields, or a field that does not parse as its type) are
-    written with file name and line number to ``quarantine`` (Parquet) when it is given.
+    written with file name and line number to ``quarantine`` (Parquet) when it is given; an
+    existing quarantine folder is an error unless ``replace`` is true.
     """
     is_record = (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
     # The parsed fields come out of a one-row generator: a filter on them (the quarantine) then
@@ -59,9 +60,9 @@ def audit_csv_lines(lines: DataFrame, quarantine: str | None = None) -> DataFram
         (F.col("is_record") & record_is_malformed(F.col("line"), F.col("_fields"))).alias("is_malformed"),
     )
     if quarantine is not None:
-        classified.where("is_malformed").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-            quarantine
-        )
+        classified.where("is_malformed").select("file_name", "line_no", "line").write.mode(
+            "overwrite" if replace else "errorifexists"
+        ).parquet(quarantine)
     return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("is_blank").alias("n_blank"),
@@ -105,19 +106,21 @@ def tail(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
 
 
 def copy_matching(spark: SparkSession, root: str, pattern: str, dest: str,
-                  store_options: dict[str, str] | None = None) -> DataFrame:
+                  store_options: dict[str, str] | None = None, replace: bool = False) -> DataFrame:
     """Copy the records of files matching ``pattern`` to ``dest``, split by source file name,
     and return the copy read back as ``(source_file, line)``."""
     lines = src.read_lines(spark, src.glob_uri(root, pattern), with_file=True, store_options=store_options)
-    text_sink.copy_files(lines, dest)
+    text_sink.copy_files(lines, dest, replace=replace)
     return text_sink.read_copied_files(spark, dest)
 
 
-def word_count_files(spark: SparkSession, path: str, out: str, shards: int = text_plan.DEFAULT_SHARDS) -> DataFrame:
-    """Count tokens over every line of every file under ``path`` (plain or gzip), replace ``out``
-    with ``word<TAB>count`` shards, and return the shards read back as ``(word, cnt)``."""
+def word_count_files(spark: SparkSession, path: str, out: str, shards: int = text_plan.DEFAULT_SHARDS,
+                     replace: bool = False) -> DataFrame:
+    """Count tokens over every line of every file under ``path`` (plain or gzip), write
+    ``word<TAB>count`` shards to ``out`` (replacing it if ``replace``), and return the shards read
+    back as ``(word, cnt)``."""
     counts = text_plan.word_counts(src.read_lines(spark, path))
-    text_plan.write_word_counts(counts, out, shards)
+    text_plan.write_word_counts(counts, out, shards, replace)
     return text_plan.read_word_counts(spark, out)
 
 
@@ -135,9 +138,10 @@ def daily_mart_csv(spark: SparkSession, path: str, codes: CodeTables, jdbc: Jdbc
                                     on_preview=on_preview, cache=cache)
 
 
-def export_mart_csv(spark: SparkSession, mart: DataFrame, out: str) -> DataFrame:
-    """Replace ``out`` with the mart as headerless CSV and read it back with the mart's schema."""
-    text_sink.write_csv(mart.select(*mart_plan.MART_COLUMNS), out, header=False)
+def export_mart_csv(spark: SparkSession, mart: DataFrame, out: str, replace: bool = False) -> DataFrame:
+    """Write the mart to ``out`` as headerless CSV (replacing it if ``replace``) and read it back
+    with the mart's schema."""
+    text_sink.write_csv(mart.select(*mart_plan.MART_COLUMNS), out, header=False, replace=replace)
     return spark.read.schema(mart.select(*mart_plan.MART_COLUMNS).schema).option("header", "false").csv(out)
 
 
@@ -149,7 +153,7 @@ def trip_csv_line_parse_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_line_audit_query(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     quarantine = quarantine or new_dir(spark, "csv-quarantine")
-    return audit_csv_lines(read_table(spark, tables, "trip_csv_lines"), quarantine)
+    return audit_csv_lines(read_table(spark, tables, "trip_csv_lines"), quarantine, replace=True)
 
 
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------

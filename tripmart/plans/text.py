@@ -63,8 +63,8 @@ def pair_totals(lines: DataFrame, line: str = "line") -> DataFrame:
     return valid_pairs(lines, line).groupBy("key").agg(F.sum("count").cast("bigint").alias("total"))
 
 
-def write_word_counts(counts: DataFrame, path: str, shards: int = DEFAULT_SHARDS) -> None:
-    write_sharded_pairs(counts, "word", "cnt", path, shards)
+def write_word_counts(counts: DataFrame, path: str, shards: int = DEFAULT_SHARDS, replace: bool = False) -> None:
+    write_sharded_pairs(counts, "word", "cnt", path, shards, replace)
 
 
 # ---- user code ------------------------------------------------------------------------------
@@ -128,12 +128,13 @@ def pair_totals_user_code_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def pair_totals_sharded_query(spark: SparkSession, tables: str, shards: int = DEFAULT_SHARDS,
                               out: str | None = None) -> DataFrame:
-    """Write ``key<TAB>total`` shards, replacing ``out``, and read all their lines back."""
+    """Write ``key<TAB>total`` shards to ``out`` (a new folder unless given; a given folder is
+    replaced) and read all their lines back."""
     from tripmart.workspace import new_dir
 
     out = out or new_dir(spark, "pair-totals")
     totals = pair_totals(read_table(spark, tables, "pair_lines"))
-    write_sharded_pairs(totals, "key", "total", out, shards)
+    write_sharded_pairs(totals, "key", "total", out, shards, replace=True)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

@@ -1,4 +1,8 @@
-"""Text and CSV outputs that replace their target folder."""
+"""Text and CSV outputs.
+
+A write fails if its target folder exists, unless the caller passes ``replace=True``, which
+deletes the folder's current contents first. Deleting is always the caller's explicit choice.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.text import format_pair
 
 
-def write_sharded_pairs(df: DataFrame, key: str, value: str, path: str, shards: int = 10) -> None:
-    """Replace ``path`` with ``key<TAB>value`` lines in at most ``shards`` files.
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_sharded_pairs(df: DataFrame, key: str, value: str, path: str, shards: int = 10,
+                        replace: bool = False) -> None:
+    """Write ``key<TAB>value`` lines to ``path`` in at most ``shards`` files.
 
     Rows are hash-partitioned by key, so every key lands in exactly one shard, and sorted by key
     inside each shard; there is no order across shards. A shard that receives no key writes no
@@ -19,7 +28,7 @@ def write_sharded_pairs(df: DataFrame, key: str, value: str, path: str, shards:
         df.repartition(shards, F.col(key))
         .sortWithinPartitions(key)
         .select(format_pair(F.col(key), F.col(value)).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(_mode(replace))
         .text(path)
     )
 
@@ -32,18 +41,18 @@ def read_pairs(spark, path: str, key: str = "word", value: str = "cnt", value_ty
     return lines.select(k.alias(key), v.cast(value_type).alias(value))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Replace ``path`` with CSV files: values holding a comma are quoted, NULL is an empty field,
+def write_csv(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
+    """Write CSV files to ``path``: values holding a comma are quoted, NULL is an empty field,
     dates are ``yyyy-MM-dd``."""
-    df.write.mode("overwrite").option("header", str(header).lower()).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode(_mode(replace)).option("header", str(header).lower()).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
-def copy_files(lines: DataFrame, path: str, source_col: str = "source_file") -> None:
+def copy_files(lines: DataFrame, path: str, source_col: str = "source_file", replace: bool = False) -> None:
     """Write lines grouped by their source file under ``path/<source_col>=<name>/``.
 
     Every task writes the lines it read; records are copied as lines, not as bytes.
     """
-    lines.select(F.col("line").alias("value"), source_col).write.mode("overwrite").partitionBy(source_col).text(path)
+    lines.select(F.col("line").alias("value"), source_col).write.mode(_mode(replace)).partitionBy(source_col).text(path)
 
 
 def read_copied_files(spark, path: str, source_col: str = "source_file") -> DataFrame:
