@@ -9,6 +9,7 @@ of codes times days, not by the number of messages.
 Each micro-batch re-emits the whole current result (complete mode). Results go either to a
 Kafka topic (one message per row, no key) or to a folder with one sub-folder per batch id,
 written with overwrite so a replayed batch replaces its own output instead of adding to it.
+Pair each output folder with one checkpoint: a new checkpoint restarts batch ids at 0.
 """
 
 from __future__ import annotations
