@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.workspace import new_dir
@@ -16,6 +16,17 @@ ROW_KEY = [FILE, ROW]
 HEAVY_SHARE = 1024
 
 
+# Rows handed to Python at once. Texts can be long, so batches are smaller than Spark's default of 10,000.
+TEXT_BATCH_ROWS = 500
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Bound the memory that texts take in Python workers, unless the session sets a smaller batch itself."""
+    if int(spark.conf.get(_BATCH_CONF)) > TEXT_BATCH_ROWS:
+        spark.conf.set(_BATCH_CONF, TEXT_BATCH_ROWS)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, which also cuts its lineage."""
     path = new_dir(df.sparkSession, name)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.frames import in_small_batches
 from tripmart.tables import read_table
 
 BUCKETS = 1 << 15
@@ -93,6 +94,7 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel:
 
     Without any labelled row the model knows no language.
     """
+    in_small_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     share = rows / max(rows, labelled.count())
     sample = labelled.filter(F.expr("xxhash64(doc_id) & 1048575") < int(share * (1 << 20))).select("text", "lang")
@@ -108,6 +110,7 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel:
 
 def detect(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
     """Struct ``(lang_pred, score)`` for a text column. Null and texts without a letter give ``und`` and 0."""
+    in_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

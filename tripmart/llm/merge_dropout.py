@@ -8,7 +8,6 @@ decode to exactly the text they came from.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from struct import Struct
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tripmart.llm.frames import in_small_batches
 from tripmart.llm.pieces import Segments, Vocabulary, model_bytes
 from tripmart.tables import read_table
 
@@ -107,18 +107,12 @@ class Encoder:
         return b"".join(self._segments[key].of(text))
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: bytes, dropout: float, seed: int) -> Encoder:
-    """One encoder per worker, so that the tasks it runs share the words already seen."""
-    return Encoder(model, dropout, seed)
-
-
 def encode(text: Column, model: bytes, dropout: float = DROPOUT, seed: int = SEED) -> Column:
     """Piece ids of each text as ``array<int>``: empty for an empty text, null for null."""
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model, dropout, seed)
+        encoder = Encoder(model, dropout, seed)
         for batch in batches:
             packed = [None if t is None else encoder.encode(t) for t in batch.to_pylist()]
             ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
@@ -150,6 +144,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     ``restored`` tells whether the ids decode to exactly the text. A null text has null ids and no tokens.
     Other columns are ignored.
     """
+    in_small_batches(docs.sparkSession)
     return docs.select("doc_id", "text", encode(F.col("text"), model).alias("ids")).select(
         "doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
         decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))

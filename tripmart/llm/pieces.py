@@ -11,8 +11,8 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-# Words a worker remembers before it starts afresh; bounds its memory.
-CACHE_LIMIT = 400_000
+# Results a task remembers; frequent words come early, so later new ones are mostly rare.
+CACHE_LIMIT = 200_000
 
 _SEGMENT = re.compile(" +[^ ]*")
 
@@ -73,14 +73,13 @@ class Segments(dict):
             stretch = word[start:end]
             result = known.get(stretch)
             if result is None:
-                if len(known) >= CACHE_LIMIT:
-                    known.clear()
-                known[stretch] = result = self._solve(stretch)
+                result = self._solve(stretch)
+                if len(known) < CACHE_LIMIT:
+                    known[stretch] = result
             value = result if value is None else value + result
             start = end
-        if len(self) >= CACHE_LIMIT:
-            self.clear()
-        self[key] = value
+        if len(self) < CACHE_LIMIT:
+            self[key] = value
         return value
 
     def of(self, text: str) -> Iterable:

@@ -11,13 +11,13 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import FILE, ROW, attach_groups, stored, with_row_key, without_rows
+from tripmart.llm.frames import FILE, ROW, attach_groups, in_small_batches, stored, with_row_key, without_rows
 from tripmart.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -47,10 +47,10 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """Column of :func:`fingerprint` values of a text column."""
 
-    @F.pandas_udf("bigint")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("bigint")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([fingerprint(text, words) for text in batch], dtype="int64")
+            yield pa.array([fingerprint(text.as_py(), words) for text in batch], pa.int64())
 
     return scan(text.cast("binary"))
 
@@ -97,6 +97,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     have it. Null texts and texts without words share fingerprint 0. A null doc_id is never the smallest unless
     the component has no other. Other columns are ignored. An empty table gives no rows.
     """
+    in_small_batches(docs.sparkSession)
     rows = stored(
         with_row_key(docs.select("doc_id", "text")).select(
             F.col("doc_id").cast("bigint").alias("doc_id"), FILE, ROW, fingerprints(F.col("text"), shingle_words).alias("fp")),

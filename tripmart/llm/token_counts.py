@@ -7,13 +7,13 @@ character, the best total score and the number of pieces on that path. No path i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.frames import in_small_batches
 from tripmart.llm.pieces import Segments, Vocabulary, model_bytes
 from tripmart.tables import read_table
 
@@ -66,18 +66,12 @@ class TokenCounter:
         return sum(self._segments.of(text))
 
 
-@lru_cache(maxsize=1)
-def _counter(model: bytes) -> TokenCounter:
-    """One counter per worker, so that the tasks it runs share the words already seen."""
-    return TokenCounter(model)
-
-
 def token_counts(text: Column, model: bytes) -> Column:
     """Number of tokens of each text: 0 for an empty text, null for null."""
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(model)
+        counter = TokenCounter(model)
         for batch in batches:
             yield pa.array([None if t is None else counter.count(t) for t in batch.to_pylist()], pa.int64())
 
@@ -86,5 +80,6 @@ def token_counts(text: Column, model: bytes) -> Column:
 
 def token_counts_query(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens of every whole document."""
+    in_small_batches(spark)
     docs = read_table(spark, tables, "documents")
     return docs.select("doc_id", token_counts(F.col("text"), model_bytes(spark)).alias("n_tokens"))
