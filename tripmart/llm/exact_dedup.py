@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import FILE, ROW, attach_groups, stored, with_row_key, without_rows
+from tripmart.llm.frames import FILE, ROW, attach_groups, in_files, stored, with_row_key, without_rows
 from tripmart.tables import read_table
 
 INDEX_SCHEMA = "digest binary, keep_id bigint, keep_file bigint, keep_row bigint, copies bigint"
@@ -186,6 +186,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    docs = in_files(docs)
     return without_rows(docs, exact_duplicates(docs).filter("NOT kept"))
 
 

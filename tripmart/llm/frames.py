@@ -34,16 +34,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows come straight from files, else a copy written to the work folder."""
+    try:
+        _file_rows(docs)
+        return docs
+    except AnalysisException:
+        return stored(docs, "rows")
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """``docs`` with a key per row that stays the same however often and wherever the row is read.
 
-    The key is the row's place in its Parquet file, so it needs neither unique nor non-null ids.
-    Rows that do not come straight from files are written to the work folder first.
+    The key is the row's place in its Parquet file, so it needs neither unique nor non-null ids. To match keys of two
+    calls, pass both the same result of :func:`in_files`.
     """
-    try:
-        return _file_rows(docs)
-    except AnalysisException:
-        return _file_rows(stored(docs, "rows"))
+    return _file_rows(in_files(docs))
 
 
 def _file_rows(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import FILE, ROW, ROW_KEY, stored, with_row_key
+from tripmart.llm.frames import FILE, ROW, ROW_KEY, in_files, stored, with_row_key
 from tripmart.operators.ordering import with_position
 from tripmart.tables import read_table
 
@@ -120,6 +120,7 @@ def mixing_order(docs: DataFrame, weights: Mapping[str | None, float] | None = N
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows and columns of ``docs``, stored row by row in the mixed order."""
+    docs = in_files(docs)
     order = mixing_order(docs, weights, block_rows).select(*ROW_KEY, F.col("position").alias("__position"))
     return with_row_key(docs).join(order, ROW_KEY).repartitionByRange("__position").sortWithinPartitions(
         "__position").drop("__position", *ROW_KEY)

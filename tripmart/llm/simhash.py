@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.frames import FILE, ROW, attach_groups, in_small_batches, stored, with_row_key, without_rows
+from tripmart.llm.frames import FILE, ROW, attach_groups, in_files, in_small_batches, stored, with_row_key, without_rows
 from tripmart.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -121,6 +121,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each component of near-duplicates, all columns unchanged."""
+    docs = in_files(docs)
     return without_rows(docs, near_duplicates(docs, shingle_words, max_bits).filter("NOT kept"))
 
 
