@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv import parse_trip_line, record_is_malformed
-from tripmart.functions.json import decode_trip, encode_trip, encode_trip_message
+from tripmart.functions.csv import parse_trip_line, record_is_malformed, typed_trip
+from tripmart.functions.json import decode_trips, encode_trip, encode_trip_message
 from tripmart.functions.money import exact_mean, exact_sum
 from tripmart.functions.text import integer_text, split_first_tab, strip_whitespace, tokens
 from tripmart.schemas import TRIP_COLUMNS
@@ -65,7 +65,8 @@ def test_csv_line_rules(spark):
         "01,2024-02-30 10:00:00,,,,,,,,,,,,,,,,",
     ]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    rows = df.select(parse_trip_line(F.col("line")).alias("t"), record_is_malformed(F.col("line")).alias("m")).collect()
+    rows = df.select(parse_trip_line(F.col("line")).alias("t"), record_is_malformed(F.col("line")).alias("m")).select(
+        F.struct(*typed_trip("t")).alias("t"), "m").collect()
     first = rows[0]["t"]
     assert first["vendor_id"] == "1" and first["tpep_dropoff_datetime"] is None and first["passenger_count"] == 3
     assert first["store_and_fwd_flag"] == "N" and first["total_amount"] == 7.3
@@ -87,12 +88,16 @@ def test_json_decode_accepts_both_time_spellings_and_junk(spark):
         b"ping",
         b'{"vendor_id": 1, "tpep_pick',
         b"[1, 2]",
+        b'{"payment_type": 1} trailing',
+        b'{"payment_type": 1} {"payment_type": 2}',
+        b"{'payment_type': 1}",
+        b'{"store_and_fwd_flag": true, "vendor_id": {"a": 1}, "tpep_pickup_datetime": 2024, "total_amount": "NaN"}',
         b"{}",
         b"\xff\xfe{}",
         None,
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
-    rows = df.select(*decode_trip(F.col("value"))).collect()
+    rows = decode_trips(df).collect()
     assert rows[0]["vendor_id"] == "2" and rows[0]["payment_type"] == 1
     assert rows[0]["tpep_pickup_datetime"] == rows[1]["tpep_pickup_datetime"] == dt.datetime(2024, 1, 1, 1, 2, 3)
     assert rows[1]["payment_type"] is None and rows[1]["vendor_id"] == "1"

@@ -37,7 +37,7 @@ def test_published_messages_decode_back_to_the_records(spark, tables_sf001, tmp_
     files = [f for f in os.listdir(topic.path) if f.endswith(".json")]
     assert files and all(sum(1 for _ in open(os.path.join(topic.path, f))) <= 500 for f in files)
     published = messages.published_trips(spark, topic)
-    decoded = published.select("source_file", "source_line", *messages.decode_trip(F.col("value")))
+    decoded = messages.decode_messages(published, keep=["source_file", "source_line"])
     parsed = landing.parse_trip_lines(lines).withColumn(
         "vendor_id", F.when(F.col("vendor_id").rlike(r"^[+-]?[0-9]+$"), F.col("vendor_id").cast("bigint").cast("string"))
     ).withColumnRenamed("file_name", "source_file").withColumnRenamed("line_no", "source_line")

@@ -96,13 +96,13 @@ def test_preview_is_ordered_and_numbered(spark, tables_sf001):
     assert not run.aggregate.is_cached
 
 
-def test_aggregate_is_shared_when_cached(spark, tables_sf001):
+def test_aggregate_is_stored_when_reused(spark, tables_sf001):
     codes = CodeTables(*(spark.read.parquet(f"{tables_sf001}/{n}.parquet")
                          for n in ("vendor_codes", "rate_codes", "payment_codes")))
-    run = mart.run_daily_mart(spark.read.parquet(f"{tables_sf001}/trip_records.parquet"), codes, cache=True)
-    assert run.aggregate.is_cached
-    assert "InMemoryRelation" in run.mart._jdf.queryExecution().optimizedPlan().toString()
-    run.aggregate.unpersist()
+    run = mart.run_daily_mart(spark.read.parquet(f"{tables_sf001}/trip_records.parquet"), codes, reuse=True)
+    files = [f for f in run.mart.inputFiles() if "mart-aggregate" in f]
+    assert files and not run.aggregate.is_cached
+    assert not any("trip_records" in f for f in run.mart.inputFiles())
 
 
 def test_code_tables_are_broadcast_only_under_the_bound(spark):
@@ -121,11 +121,17 @@ def test_repeat_audit_counts_extra_copies(spark):
     assert got == {day.date(): (1, 2), None: (1, 1)}
 
 
-def test_preview_consumer_reads_the_cached_aggregate(spark, tables_sf001):
+def test_preview_consumer_reads_the_stored_aggregate(spark, tables_sf001):
     codes = CodeTables(*(spark.read.parquet(f"{tables_sf001}/{n}.parquet")
                          for n in ("vendor_codes", "rate_codes", "payment_codes")))
     seen = []
     run = mart.run_daily_mart(spark.read.parquet(f"{tables_sf001}/trip_records.parquet"), codes,
-                              on_preview=lambda head: seen.append(head.count()), cache=True)
-    assert seen == [100] and run.aggregate.is_cached and run.mart.count() > 0
-    run.aggregate.unpersist()
+                              on_preview=lambda head: seen.append(head.count()), reuse=True)
+    assert seen == [100] and run.mart.count() > 0
+
+
+def test_two_codes_with_one_name_share_a_row(spark):
+    day = dt.datetime(2024, 1, 19, 8)
+    rows = spark.createDataFrame([_trip("1", day, 1, 1, 5.0, 1.0), _trip("1", day, 2, 1, 5.0, 1.0)], TRIP_SCHEMA)
+    codes = spark.createDataFrame([(1, "card"), (2, "card")], "id int, name string")
+    assert [tuple(r) for r in trips.payment_day_counts(rows, codes).collect()] == [("card", day.date(), 2)]

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripmart.schemas import CSV_TIMESTAMP_FORMAT, TRIP_COLUMNS, TRIP_FIELDS, trip_schema_ddl
+from tripmart.schemas import CSV_TIMESTAMP_FORMAT, TRIP_COLUMNS, TRIP_FIELDS
 
 # Options of the CSV reader and of from_csv for trip files.
 TRIP_CSV_OPTIONS: dict[str, str] = {
@@ -25,14 +26,28 @@ TRIP_CSV_OPTIONS: dict[str, str] = {
 _TEXT_SCHEMA = ", ".join(f"{n} string" for n in TRIP_COLUMNS)
 
 # Patterns a non-empty field must match to parse as its column type.
-INT_FIELD = r"^[+-]?[0-9]+$"
-DOUBLE_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIMESTAMP_FIELD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_FIELD = r"^[+-]?[0-9]+\z"
+DOUBLE_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIMESTAMP_FIELD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+# The trip columns as the CSV parser reads them: doubles as text, because it also takes NaN, 1.5d or 0x1p3.
+CSV_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType() if isinstance(t, T.DoubleType) else t, True) for n, t in TRIP_FIELDS])
+
+
+def typed_trip(fields: str = "") -> list[Column]:
+    """The 18 typed columns of rows read with ``CSV_SCHEMA``; ``fields`` names the struct that holds them, if any."""
+    columns = [(F.col(f"{fields}.{n}" if fields else n), n, t) for n, t in TRIP_FIELDS]
+    return [
+        (F.when(c.rlike(DOUBLE_FIELD), c.try_cast("double")) if isinstance(t, T.DoubleType) else c).alias(n)
+        for c, n, t in columns
+    ]
 
 
 def parse_trip_line(line: Column) -> Column:
-    """Struct of the 18 typed trip fields parsed from one CSV line."""
-    return F.from_csv(line, trip_schema_ddl(), TRIP_CSV_OPTIONS)
+    """Struct of the 18 trip fields parsed from one CSV line, for :func:`typed_trip`."""
+    return F.from_csv(line, CSV_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " "), TRIP_CSV_OPTIONS)
 
 
 def trip_line_fields(line: Column) -> Column:

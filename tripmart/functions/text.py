@@ -19,7 +19,7 @@ PY_WHITESPACE_CLASS = (
 PY_WHITESPACE_RUN = PY_WHITESPACE_CLASS + "+"
 
 # A count written as base-10 digits with an optional sign and nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strip_whitespace(col: Column) -> Column:

@@ -109,7 +109,8 @@ def _combiner(fn, key: str, max_keys: int):
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for pdf in batches:
-            for k, group in pdf.groupby(key, sort=False)["__v"]:
+            for k, group in pdf.groupby(key, sort=False, dropna=False)["__v"]:
+                k = None if pd.isna(k) else k
                 partial = fn(k, iter([group]))
                 acc[k] = partial if k not in acc else fn(k, iter([pd.Series([acc[k], partial])]))
             if len(acc) >= max_keys:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv import parse_trip_line, record_is_malformed, trip_line_fields
+from tripmart.functions.csv import parse_trip_line, record_is_malformed, trip_line_fields, typed_trip
 from tripmart.operators import files as file_ops
 from tripmart.plans import mart as mart_plan
 from tripmart.plans import text as text_plan
@@ -33,8 +33,8 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no`` and the 18 typed trip fields of every record line."""
-    parsed = record_lines(lines).select("file_name", "line_no", parse_trip_line(F.col("line")).alias("t"))
-    return parsed.select("file_name", "line_no", *[F.col(f"t.{c}").alias(c) for c in TRIP_COLUMNS])
+    parsed = record_lines(lines).select("file_name", "line_no", F.explode(F.array(parse_trip_line(F.col("line")))).alias("t"))
+    return parsed.select("file_name", "line_no", *typed_trip("t"))
 
 
 def audit_csv_lines(lines: DataFrame, quarantine: str | None = None, replace: bool = False) -> DataFrame:
@@ -132,10 +132,10 @@ def payment_trip_counts_csv(spark: SparkSession, path: str, payments: DataFrame)
 
 
 def daily_mart_csv(spark: SparkSession, path: str, codes: CodeTables, jdbc: JdbcTarget | None = None,
-                   show_preview: bool = False, on_preview=None, cache: bool | None = None) -> mart_plan.MartRun:
+                   show_preview: bool = False, on_preview=None, reuse: bool | None = None) -> mart_plan.MartRun:
     """The labelled daily mart from CSV trip files, previewed and optionally appended over JDBC."""
     return mart_plan.run_daily_mart(typed_scan(spark, path), codes, jdbc=jdbc, show_preview=show_preview,
-                                    on_preview=on_preview, cache=cache)
+                                    on_preview=on_preview, reuse=reuse)
 
 
 def export_mart_csv(spark: SparkSession, mart: DataFrame, out: str, replace: bool = False) -> DataFrame:

@@ -18,6 +18,7 @@ from tripmart.operators import filters, joins
 from tripmart.operators.ordering import top_n, with_position
 from tripmart.plans.common import CodeTables, code_tables, trip_records
 from tripmart.sinks.jdbc import JdbcTarget, append_jdbc
+from tripmart.workspace import new_dir
 
 MART_COLUMNS = [
     "dt", "vendor_id", "payment_type", "ratecode_id", "sum_amount", "avg_tips",
@@ -55,6 +56,7 @@ def sorted_aggregate(aggregate: DataFrame) -> DataFrame:
     """Every aggregate row with its position in preview order (a distributed global sort)."""
     return with_position(aggregate, preview_order())
 
+from tripmart.workspace import new_dir
 
 @dataclass
 class MartRun:
@@ -69,21 +71,22 @@ def run_daily_mart(
     jdbc: JdbcTarget | None = None,
     show_preview: bool = False,
     preview_rows: int = 100,
-    cache: bool | None = None,
+    reuse: bool | None = None,
     on_preview=None,
 ) -> MartRun:
     """Compute the aggregate once, preview it, label it and append it to ``jdbc`` if given.
 
     A rerun with the same target appends the rows again. ``on_preview`` receives the preview
-    DataFrame (for example to log or store it); ``show_preview`` prints it. The aggregate is
-    cached when it has two consumers here (a preview and an export), or when ``cache`` is true;
-    then call ``run.aggregate.unpersist()`` when done. Uncached, the returned frames stay lazy,
-    and adaptive execution keeps the freedom to size the aggregate's shuffle.
+    DataFrame (for example to log or store it); ``show_preview`` prints it. The aggregate, which is
+    small, is written to the work folder and read twice when it has two consumers here (a preview
+    and an export), or when ``reuse`` is true. Otherwise the returned frames stay lazy.
     """
     aggregate = daily_aggregate(trips)
     previewed = show_preview or on_preview is not None
-    if cache or (cache is None and previewed and jdbc is not None):
-        aggregate = aggregate.persist()
+    if reuse or (reuse is None and previewed and jdbc is not None):
+        path = new_dir(trips.sparkSession, "mart-aggregate")
+        aggregate.write.parquet(path)
+        aggregate = trips.sparkSession.read.schema(aggregate.schema).parquet(path)
     head = preview(aggregate, preview_rows)
     if show_preview:
         head.show(preview_rows, truncate=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.json import decode_trip, encode_trip_message, is_json_object, payload_text
+from tripmart.functions.json import decode_trips, encode_trip_message, is_json_object, payload_text
 from tripmart.plans.landing import parse_trip_lines
 from tripmart.schemas import TRIP_COLUMNS
 from tripmart.sources.topic import Topic, header, header_value
@@ -15,7 +15,7 @@ from tripmart.workspace import new_dir
 
 def decode_messages(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """The 18 typed trip columns of every message (all NULL for a NULL or junk payload)."""
-    return messages.select(*(keep or []), *decode_trip(F.col(value)))
+    return decode_trips(messages, value, keep)
 
 
 def audit_messages(messages: DataFrame, partition: str = "topic_partition", offset: str = "msg_offset",
@@ -37,7 +37,7 @@ def audit_messages(messages: DataFrame, partition: str = "topic_partition", offs
     )
     first_seen = (
         base.where(F.col(value).isNotNull())
-        .groupBy(value)
+        .groupBy(F.sha2(value, 256))
         .agg(F.min_by(partition, offset).alias(partition))
         .groupBy(partition)
         .agg(F.count(F.lit(1)).alias("n_first"))

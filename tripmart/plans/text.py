@@ -50,16 +50,16 @@ def valid_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(key, count)`` of every valid ``key<TAB>count`` line.
 
     A line is stripped of surrounding whitespace and split at its first tab; the count must be
-    an optionally signed base-10 integer (64-bit). Lines without a tab or with another count
+    an optionally signed base-10 integer of up to 38 digits. Lines without a tab or with another count
     are dropped silently.
     """
     key, rest = split_first_tab(strip_whitespace(F.col(line)))
-    pairs = lines.select(key.alias("key"), integer_text(rest, "bigint").alias("count"))
+    pairs = lines.select(key.alias("key"), integer_text(rest, "decimal(38,0)").alias("count"))
     return pairs.where(F.col("count").isNotNull())
 
 
 def pair_totals(lines: DataFrame, line: str = "line") -> DataFrame:
-    """``(key, total)``: sum of the valid counts of every key."""
+    """``(key, total)``: sum of the valid counts of every key. A total beyond 64 bits is an error."""
     return valid_pairs(lines, line).groupBy("key").agg(F.sum("count").cast("bigint").alias("total"))
 
 
@@ -98,9 +98,13 @@ def word_count_with_program(lines: DataFrame, command: str, line: str = "line")
 
 
 def pair_totals_with_user_code(lines: DataFrame, reducer=sum_counts, line: str = "line",
-                               combinable: bool = True) -> DataFrame:
-    """Key totals whose reduce step is a Python function over all counts of one key."""
-    out = reduce_groups(valid_pairs(lines, line), "key", "count", reducer, "bigint", combinable=combinable)
+                               combinable: bool = False) -> DataFrame:
+    """Key totals whose reduce step is a Python function over all counts of one key.
+
+    ``combinable`` says that the function may also reduce its own results, as a sum may.
+    """
+    pairs = valid_pairs(lines, line).withColumn("count", F.col("count").cast("bigint"))
+    out = reduce_groups(pairs, "key", "count", reducer, "bigint", combinable=combinable)
     return out.select("key", "total")
 
 
@@ -123,7 +127,7 @@ def word_count_user_code_query(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pair_totals_user_code_query(spark: SparkSession, tables: str) -> DataFrame:
-    return pair_totals_with_user_code(read_table(spark, tables, "pair_lines"))
+    return pair_totals_with_user_code(read_table(spark, tables, "pair_lines"), combinable=True)
 
 
 def pair_totals_sharded_query(spark: SparkSession, tables: str, shards: int = DEFAULT_SHARDS,
@@ -135,7 +139,7 @@ def pair_totals_sharded_query(spark: SparkSession, tables: str, shards: int = DE
     out = out or new_dir(spark, "pair-totals")
     totals = pair_totals(read_table(spark, tables, "pair_lines"))
     write_sharded_pairs(totals, "key", "total", out, shards, replace=True)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:

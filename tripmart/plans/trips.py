@@ -51,7 +51,7 @@ def payment_revenue_sql(spark: SparkSession, trips: DataFrame, payments: DataFra
     trips.createOrReplaceTempView(t)
     payments.createOrReplaceTempView(p)
     return spark.sql(
-        f"""SELECT p.name, CAST(SUM(CAST(ROUND(t.total_amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_sum_amount
+        f"""SELECT p.name, CAST(SUM(TRY_CAST(ROUND(t.total_amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_sum_amount
             FROM {t} t, {p} p
             WHERE p.id = t.payment_type AND t.tpep_pickup_datetime = CAST(:pickup AS TIMESTAMP_NTZ)
             GROUP BY p.name ORDER BY 2""",
@@ -70,7 +70,8 @@ def payment_day_counts(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """Trips per payment name and pickup day, ordered by name then day (no vendor filter)."""
     counts = agg.count_by(trips, ["payment_type", agg.pickup_day().alias("dt")])
     named = joins.attach_payment(counts, payments)
-    return named.select(F.col("payment_name").alias("name"), "dt", "cnt").orderBy("name", "dt")
+    totals = named.groupBy(F.col("payment_name").alias("name"), "dt").agg(F.sum("cnt").alias("cnt"))
+    return totals.orderBy("name", "dt")
 
 
 # ---- queries over a folder of tables --------------------------------------------------------

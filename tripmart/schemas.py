@@ -49,8 +49,3 @@ def trip_ddl(extra: str = "") -> str:
     """Column list of the trip table for ``CREATE TABLE``, optionally followed by more columns."""
     cols = ",\n  ".join(f"{n} {t.simpleString().upper()}" for n, t in TRIP_FIELDS)
     return f"(\n  {cols}{',' + extra if extra else ''}\n)"
-
-
-def trip_schema_ddl() -> str:
-    """The trip schema as a DDL string, as ``from_csv`` and readers accept it."""
-    return ", ".join(f"{n} {t.simpleString()}" for n, t in TRIP_FIELDS)

@@ -35,16 +35,17 @@ def write_sharded_pairs(df: DataFrame, key: str, value: str, path: str, shards:
 
 def read_pairs(spark, path: str, key: str = "word", value: str = "cnt", value_type: str = "bigint") -> DataFrame:
     """Read ``key<TAB>value`` shards back; the key is everything before the last tab."""
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     k = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1)
     v = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
     return lines.select(k.alias(key), v.cast(value_type).alias(value))
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
-    """Write CSV files to ``path``: values holding a comma are quoted, NULL is an empty field,
+    """Write CSV files to ``path``: values keep their spaces, those holding a comma are quoted, NULL is an empty field,
     dates are ``yyyy-MM-dd``."""
-    df.write.mode(_mode(replace)).option("header", str(header).lower()).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode(_mode(replace)).options(
+        header=header, dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def copy_files(lines: DataFrame, path: str, source_col: str = "source_file", replace: bool = False) -> None:
@@ -60,6 +61,7 @@ def read_copied_files(spark, path: str, source_col: str = "source_file") -> Data
     return (
         spark.read.schema(f"value string, {source_col} string")
         .option("basePath", path)
+        .option("lineSep", "\n")
         .text(path)
         .select(F.col(source_col), F.col("value").alias("line"))
     )

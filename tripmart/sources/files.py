@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.csv import TRIP_CSV_OPTIONS
-from tripmart.schemas import NARROW_SCHEMA, TRIP_SCHEMA
+from tripmart.functions.csv import CSV_SCHEMA, TRIP_CSV_OPTIONS, typed_trip
+from tripmart.schemas import NARROW_SCHEMA
 
 
 def read_lines(spark: SparkSession, path: str, with_file: bool = False,
                store_options: dict[str, str] | None = None) -> DataFrame:
     """Every line of every file under ``path`` as ``line``; optionally with ``source_file``."""
-    df = spark.read.options(**(store_options or {})).text(path)
+    df = spark.read.options(**(store_options or {})).option("lineSep", "\n").text(path)
     cols = [F.col("value").alias("line")]
     if with_file:
         cols.append(F.col("_metadata.file_name").alias("source_file"))
@@ -34,11 +34,12 @@ def read_trip_csv(spark: SparkSession, path: str, header: bool = True,
     (see :func:`object_store_options`) configure the file system for this read only.
     """
     return (
-        spark.read.schema(TRIP_SCHEMA)
+        spark.read.schema(CSV_SCHEMA)
         .options(**(store_options or {}))
         .options(**TRIP_CSV_OPTIONS)
         .option("header", str(header).lower())
         .csv(path)
+        .select(*typed_trip())
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.json import decode_trip
+from tripmart.functions.json import decode_trips
 from tripmart.functions.money import cents, dollars
 from tripmart.operators import joins
 from tripmart.operators.aggregates import pickup_day
@@ -58,7 +58,7 @@ class RunOptions:
 
 def decoded_trips(messages: DataFrame) -> DataFrame:
     """Typed trips of a (streaming) DataFrame of messages."""
-    return messages.select(*decode_trip(F.col("value")))
+    return decode_trips(messages)
 
 
 def running_counts(trips: DataFrame) -> DataFrame:
@@ -67,21 +67,17 @@ def running_counts(trips: DataFrame) -> DataFrame:
 
 
 def payment_report(counts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Counts labelled with payment names as JSON ``value`` text, with the ``name`` and ``dt``
-    sort keys alongside. The names are attached after aggregating, so the join sees one row
-    per code and day."""
-    named = joins.attach_payment(counts, payments)
-    return named.select(
-        F.to_json(F.struct(F.col("payment_name").alias("name"), "cnt", "dt")).alias("value"),
-        F.col("payment_name").alias("name"),
-        "dt",
-    )
+    """Counts labelled with payment names. The names are attached after aggregating, so the join
+    sees one row per code and day; :func:`sorted_report` adds up codes that share a name."""
+    return joins.attach_payment(counts, payments).select(F.col("payment_name").alias("name"), "cnt", "dt")
 
 
 def sorted_report(batch: DataFrame) -> DataFrame:
-    """A report snapshot ordered by name and day. The snapshot holds one row per payment name
-    and day, so it is sorted in a single task rather than with a sampled range shuffle."""
-    return batch.coalesce(1).sortWithinPartitions("name", "dt").select("value")
+    """A report snapshot as JSON ``value`` text, one per payment name and day and in that order. It is
+    small, so it is sorted in a single task rather than with a sampled range shuffle."""
+    totals = batch.groupBy("name", "dt").agg(F.sum("cnt").alias("cnt"))
+    return totals.repartition(1).sortWithinPartitions("name", "dt").select(
+        F.to_json(F.struct("name", "cnt", "dt")).alias("value"))
 
 
 def running_mart_state(trips: DataFrame) -> DataFrame:
