@@ -107,6 +107,18 @@ class Encoder:
         return b"".join(self._segments[key].of(text))
 
 
+def _id_lists(packed: list[bytes | None]) -> pa.Array:
+    ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
+    values = np.frombuffer(b"".join(p for p in packed if p), "<i4")
+    return pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()), pa.array(values, pa.int32()), mask=pa.array([p is None for p in packed]))
+
+
+def _joined(pieces: list[bytes], ids: np.ndarray) -> str:
+    """The text of some piece ids, without the space that starts the first word."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode(errors="replace")
+
+
 def encode(text: Column, model: bytes, dropout: float = DROPOUT, seed: int = SEED) -> Column:
     """Piece ids of each text as ``array<int>``: empty for an empty text, null for null."""
 
@@ -114,11 +126,27 @@ def encode(text: Column, model: bytes, dropout: float = DROPOUT, seed: int = SEE
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model, dropout, seed)
         for batch in batches:
-            packed = [None if t is None else encoder.encode(t) for t in batch.to_pylist()]
-            ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
-            values = np.frombuffer(b"".join(p for p in packed if p), "<i4")
-            yield pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(values, pa.int32()), mask=pa.array([p is None for p in packed]))
+            yield _id_lists([None if t is None else encoder.encode(t) for t in batch.to_pylist()])
+
+    return run(text)
+
+
+def encode_and_check(text: Column, model: bytes, dropout: float = DROPOUT, seed: int = SEED) -> Column:
+    """Struct of the ``ids`` that :func:`encode` gives and whether they are ``restored`` to exactly the text.
+
+    Both happen in one Python worker per task, which takes half the memory of an encoding and a decoding column.
+    """
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, pieces = Encoder(model, dropout, seed), Vocabulary(model).piece_bytes()
+        for batch in batches:
+            packed, restored = [], []
+            for value in batch:
+                known = value.as_py()
+                packed.append(None if known is None else encoder.encode(known))
+                restored.append(known is None or _joined(pieces, np.frombuffer(packed[-1], "<i4")) == known)
+            yield pa.StructArray.from_arrays([_id_lists(packed), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     return run(text)
 
@@ -131,8 +159,7 @@ def decode(ids: Column, model: bytes) -> Column:
         pieces = Vocabulary(model).piece_bytes()
         for batch in batches:
             ends, values = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
-            texts = [b"".join(map(pieces.__getitem__, values[a:b].tolist()))[1:].decode(errors="replace")
-                     for a, b in zip(ends, ends[1:])]
+            texts = [_joined(pieces, values[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
     return run(ids)
@@ -145,9 +172,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     Other columns are ignored.
     """
     in_small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text", encode(F.col("text"), model).alias("ids")).select(
-        "doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"),
-        decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+    return docs.select("doc_id", encode_and_check(F.col("text"), model).alias("found")).select(
+        "doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_tokens"), "found.restored")
 
 
 def encode_documents_query(spark: SparkSession, tables: str) -> DataFrame:
