@@ -7,7 +7,7 @@ File-set jobs take a folder (or URI glob) of files. Line jobs take a DataFrame o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.csv import parse_trip_line, record_is_malformed, trip_line_fields, typed_trip
@@ -42,7 +42,8 @@ def audit_csv_lines(lines: DataFrame, quarantine: str | None = None, replace: bo
 
     Malformed records (other than 18 fields, or a field that does not parse as its type) are
     written with file name and line number to ``quarantine`` (Parquet) when it is given; an
-    existing quarantine folder is an error unless ``replace`` is true.
+    existing quarantine folder is an error unless ``replace`` is true. The malformed records are then
+    counted from there, so that every line is parsed once.
     """
     is_record = (F.col("line_no") > 1) & (F.col("line") != F.lit(""))
     # The parsed fields come out of a one-row generator: a filter on them (the quarantine) then
@@ -51,24 +52,24 @@ def audit_csv_lines(lines: DataFrame, quarantine: str | None = None, replace: bo
         "file_name",
         "line_no",
         "line",
-        (F.col("line") == F.lit("")).alias("is_blank"),
         is_record.alias("is_record"),
         F.explode_outer(F.array(F.when(is_record, trip_line_fields(F.col("line"))))).alias("_fields"),
     )
-    classified = fields.select(
-        "file_name", "line_no", "line", "is_blank", "is_record",
-        (F.col("is_record") & record_is_malformed(F.col("line"), F.col("_fields"))).alias("is_malformed"),
-    )
+    malformed = fields.where(
+        F.col("is_record") & record_is_malformed(F.col("line"), F.col("_fields"))
+    ).select("file_name", "line_no", "line")
     if quarantine is not None:
-        classified.where("is_malformed").select("file_name", "line_no", "line").write.mode(
-            "overwrite" if replace else "errorifexists"
-        ).parquet(quarantine)
-    return classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("is_blank").alias("n_blank"),
-        F.count_if("is_record").alias("n_records"),
-        F.count_if("is_malformed").alias("n_malformed"),
-    )
+        malformed.write.mode("overwrite" if replace else "errorifexists").parquet(quarantine)
+        malformed = lines.sparkSession.read.schema(malformed.schema).parquet(quarantine)
+
+    def tally(rows: DataFrame, **flags: Column) -> DataFrame:
+        return rows.select("file_name", *[F.coalesce(flag.cast("bigint"), F.lit(0)).alias(name) for name, flag in flags.items()])
+
+    none, one = F.lit(0), F.lit(1)
+    every_line = tally(lines, n_lines=one, n_blank=F.col("line") == F.lit(""), n_records=is_record, n_malformed=none)
+    bad_lines = tally(malformed, n_lines=none, n_blank=none, n_records=none, n_malformed=one)
+    return every_line.unionByName(bad_lines).groupBy("file_name").agg(
+        *[F.sum(name).alias(name) for name in ("n_lines", "n_blank", "n_records", "n_malformed")])
 
 
 # ---- file sets ------------------------------------------------------------------------------

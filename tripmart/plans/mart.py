@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.money import cents, dollars
 from tripmart.operators import aggregates as agg
 from tripmart.operators import filters, joins
 from tripmart.operators.ordering import top_n, with_position
@@ -56,7 +57,6 @@ def sorted_aggregate(aggregate: DataFrame) -> DataFrame:
     """Every aggregate row with its position in preview order (a distributed global sort)."""
     return with_position(aggregate, preview_order())
 
-from tripmart.workspace import new_dir
 
 @dataclass
 class MartRun:
@@ -98,6 +98,26 @@ def run_daily_mart(
     return MartRun(aggregate, head, mart)
 
 
+def revenue_coverage(trips: DataFrame, codes: CodeTables) -> DataFrame:
+    """Trips and exact revenue per pickup day, split by which of a trip's three codes are known.
+
+    The mart holds the trips whose codes are all known; the other groups show what it leaves out. A missing code is
+    unknown. Trips are added up by code before they meet the code tables.
+    """
+    groups = trips.groupBy(agg.pickup_day().alias("dt"), "vendor_id", "payment_type", "ratecode_id").agg(
+        F.count("*").alias("n_trips"), F.sum(cents(F.col("total_amount"))).alias("amount_cents"))
+    known = {
+        "vendor_known": (joins.vendor_key(), codes.vendors),
+        "payment_known": (F.col("payment_type"), codes.payments),
+        "rate_known": (F.col("ratecode_id"), codes.rates),
+    }
+    for name, (key, table) in known.items():
+        ids = joins.bounded_broadcast(table.select(F.col("id").alias("__id")).distinct())
+        groups = groups.join(ids, key == F.col("__id"), "left").withColumn(name, F.col("__id").isNotNull()).drop("__id")
+    return groups.groupBy("dt", *known).agg(
+        F.sum("n_trips").alias("n_trips"), dollars(F.sum("amount_cents")).alias("sum_amount"))
+
+
 # ---- queries over a folder of tables --------------------------------------------------------
 
 def daily_sum_avg_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,6 +135,10 @@ def daily_trip_mart_typed_query(spark: SparkSession, tables: str, jdbc: JdbcTarg
     return run_daily_mart(trip_records(spark, tables), code_tables(spark, tables), jdbc=jdbc).mart
 
 
+def mart_revenue_coverage_query(spark: SparkSession, tables: str) -> DataFrame:
+    return revenue_coverage(trip_records(spark, tables), code_tables(spark, tables))
+
+
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 _VENDOR_INT = "CASE WHEN regexp_full_match(vendor_id, '[+-]?[0-9]+') THEN TRY_CAST(vendor_id AS BIGINT) END"
@@ -150,3 +174,13 @@ WITH a AS ({daily_aggregate_sql("trip_records")})
 SELECT ROW_NUMBER() OVER (ORDER BY dt DESC NULLS LAST, vendor_id ASC NULLS FIRST,
                           payment_type ASC NULLS FIRST, ratecode_id ASC NULLS FIRST) AS position, *
 FROM a"""
+
+MART_REVENUE_COVERAGE_SQL = f"""
+SELECT CAST(t.tpep_pickup_datetime AS DATE) AS dt, v.id IS NOT NULL AS vendor_known, p.id IS NOT NULL AS payment_known,
+       r.id IS NOT NULL AS rate_known, COUNT(*) AS n_trips,
+       CAST(SUM(CAST(t.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_amount
+FROM trip_records t
+LEFT JOIN vendor_codes v ON {_VENDOR_INT} = v.id
+LEFT JOIN payment_codes p ON t.payment_type = p.id
+LEFT JOIN rate_codes r ON t.ratecode_id = r.id
+GROUP BY 1, 2, 3, 4"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.json import decode_trips, encode_trip_message, is_json_object, payload_text
+from tripmart.operators.aggregates import pickup_day
+from tripmart.operators.joins import attach_payment
 from tripmart.plans.landing import parse_trip_lines
 from tripmart.schemas import TRIP_COLUMNS
 from tripmart.sources.topic import Topic, header, header_value
@@ -51,6 +53,17 @@ def audit_messages(messages: DataFrame, partition: str = "topic_partition", offs
     )
 
 
+def late_messages(messages: DataFrame, payments: DataFrame, arrival: str = "arrival_ts") -> DataFrame:
+    """``(arrival_dt, name, n_late)``: messages per arrival day and payment name that were picked up on an earlier day.
+
+    These are the messages that raise old days in the live report. Messages without a readable pickup are never late;
+    missing and unknown payment codes drop out, and codes that share a name count together.
+    """
+    days = decode_messages(messages, keep=[arrival]).select(F.to_date(arrival).alias("arrival_dt"), pickup_day().alias("dt"), "payment_type")
+    late = days.where("dt < arrival_dt").groupBy("arrival_dt", "payment_type").agg(F.count("*").alias("n"))
+    return attach_payment(late, payments).groupBy("arrival_dt", F.col("payment_name").alias("name")).agg(F.sum("n").alias("n_late"))
+
+
 def trip_messages_from_lines(lines: DataFrame) -> DataFrame:
     """One keyless JSON message per CSV record line, with its source file and line as headers."""
     parsed = parse_trip_lines(lines)
@@ -84,6 +97,10 @@ def message_decode_audit_query(spark: SparkSession, tables: str) -> DataFrame:
     return audit_messages(read_table(spark, tables, "trip_messages"))
 
 
+def late_message_report_query(spark: SparkSession, tables: str) -> DataFrame:
+    return late_messages(read_table(spark, tables, "trip_messages"), read_table(spark, tables, "payment_codes"))
+
+
 def publish_trip_messages_query(spark: SparkSession, tables: str, topic: Topic | None = None) -> DataFrame:
     topic = topic or Topic("trips", path=new_dir(spark, "topic-trips"), file_format="json")
     publish_trip_lines(read_table(spark, tables, "trip_csv_lines"), topic)
@@ -135,3 +152,9 @@ FROM o"""
 
 
 TRIP_MESSAGE_DECODE_SQL = decoded_messages_sql()
+
+LATE_MESSAGE_REPORT_SQL = f"""
+SELECT CAST(m.arrival_ts AS DATE) AS arrival_dt, p.name, COUNT(*) AS n_late
+FROM ({decoded_messages_sql(keep="arrival_ts")}) m JOIN payment_codes p ON m.payment_type = p.id
+WHERE CAST(m.tpep_pickup_datetime AS DATE) < CAST(m.arrival_ts AS DATE)
+GROUP BY 1, 2"""

@@ -46,6 +46,22 @@ def top_words(lines: DataFrame, n: int = 100, line: str = "line") -> DataFrame:
     )
 
 
+def word_collocations(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(first_word, second_word, cnt, score)`` for every two tokens that follow each other in a line.
+
+    ``score`` is the Dice coefficient: twice the pair's count over the number of pairs that begin with the first word
+    plus the number that end with the second. It is 1 for words that occur only together.
+    """
+    words = lines.select(tokens(F.col(line)).alias("words")).where(F.size("words") > 1)
+    pairs = words.select(F.expr(
+        "inline(transform(sequence(1, size(words) - 1), i -> struct(words[i - 1] AS first_word, words[i] AS second_word)))"))
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
+    firsts = counts.groupBy("first_word").agg(F.sum("cnt").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("cnt").alias("n_second"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "cnt", (2 * F.col("cnt") / (F.col("n_first") + F.col("n_second"))).alias("score"))
+
+
 def valid_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(key, count)`` of every valid ``key<TAB>count`` line.
 
@@ -147,6 +163,10 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_pairs(spark, path, "word", "cnt")
 
 
+def word_collocations_query(spark: SparkSession, tables: str) -> DataFrame:
+    return word_collocations(read_table(spark, tables, "text_lines"))
+
+
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 _WS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -175,6 +195,14 @@ WORD_COUNT_TOP_WORDS_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS position, word, cnt
 FROM ({WORD_COUNT_SQL}) ORDER BY cnt DESC, word LIMIT 100"""
 
+WORD_COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT list_filter(regexp_split_to_array(line, '{_WS}+'), lambda x: x <> '') AS w FROM text_lines),
+p AS (SELECT UNNEST(w[1:len(w) - 1]) AS first_word, UNNEST(w[2:len(w)]) AS second_word FROM t WHERE len(w) > 1),
+c AS (SELECT first_word, second_word, COUNT(*) AS cnt FROM p GROUP BY 1, 2)
+SELECT first_word, second_word, cnt,
+       CAST(2 * cnt AS DOUBLE) / (SUM(cnt) OVER (PARTITION BY first_word) + SUM(cnt) OVER (PARTITION BY second_word)) AS score
+FROM c"""
+
 _STRIPPED = f"regexp_replace(regexp_replace(line, '^{_WS}+', ''), '{_WS}+$', '')"
 
 PAIR_TOTALS_SQL = f"""

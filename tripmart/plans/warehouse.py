@@ -141,14 +141,14 @@ def declare_partitioned_trips(spark: SparkSession, location: str) -> str:
 
 
 def load_day_partition(spark: SparkSession, table: str, source: DataFrame, day: str | _dt.date) -> None:
-    """Append the trips picked up on ``day`` to the static partition ``dt = day``."""
+    """Append the trips picked up on ``day`` to the static partition ``dt = day``, in few files of a reasonable size."""
     d = _dt.date.fromisoformat(str(day))
     view = unique_name("src")
     source.createOrReplaceTempView(view)
     try:
         spark.sql(
             f"INSERT INTO {table} PARTITION (dt = DATE'{d.isoformat()}') "
-            f"SELECT {', '.join(TRIP_COLUMNS)} FROM {view} "
+            f"SELECT /*+ REBALANCE */ {', '.join(TRIP_COLUMNS)} FROM {view} "
             f"WHERE tpep_pickup_datetime >= TIMESTAMP_NTZ'{d.isoformat()} 00:00:00' "
             f"AND tpep_pickup_datetime < TIMESTAMP_NTZ'{(d + _dt.timedelta(days=1)).isoformat()} 00:00:00'"
         )
