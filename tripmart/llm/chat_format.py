@@ -7,7 +7,8 @@ and "later line" of each role reads the lines of a transcript; the likeliest pat
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log
 
@@ -26,8 +27,7 @@ SPEAKER_NAMES = {
     "assistant": ["assistant", "ai", "bot", "answer", "a", "agent", "model"],
 }
 
-# Labelled transcripts the model is fitted on at most, taken by a hash of their text.
-TRAIN_TRANSCRIPTS = 2_000
+# Added to every count, so that nothing is impossible.
 SMOOTHING = 0.1
 
 _ROLE_OF = {name: role for role, names in SPEAKER_NAMES.items() for name in names}
@@ -90,21 +90,37 @@ def _shares(counts: list[float]) -> list[float]:
     return [log((n + SMOOTHING) / (sum(counts) + SMOOTHING * len(counts))) for n in counts]
 
 
-def train(labelled: DataFrame, limit: int = TRAIN_TRANSCRIPTS) -> RoleModel:
-    """Fit a model on ``labelled (lines array<struct<line, role, begins>>)``, transcripts with a known role per line."""
-    sample = labelled.select("lines").orderBy(F.xxhash64("lines"), "lines").limit(limit).collect()
-    first, change = [0.0] * len(_STATES), [[0.0] * len(_STATES) for _ in _STATES]
-    emit = [[0.0] * len(_FEATURES) for _ in _STATES]
-    for (lines,) in sample:
-        known = [line for line in lines or [] if line.role in ROLES]
-        states = [2 * ROLES.index(line.role) + (not line.begins) for line in known]
-        for state, feature in zip(states, line_features([line.line or "" for line in known])):
-            emit[state][feature] += 1
-        for before, after in zip(states, states[1:]):
-            change[before][after] += 1
-        if states:
-            first[states[0]] += 1
-    return RoleModel(_shares(first), [_shares(row) for row in change], [_shares(row) for row in emit])
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each first state, state change and feature of a state occurs; ``second`` is -1 for a first state."""
+    seen: Counter[tuple[str, int, int]] = Counter()
+    for batch in batches:
+        for lines in batch.column(0).to_pylist():
+            known = [line for line in lines or [] if line and line["role"] in ROLES]
+            states = [2 * ROLES.index(line["role"]) + (not line["begins"]) for line in known]
+            seen.update(("first", state, -1) for state in states[:1])
+            seen.update(("change", *pair) for pair in zip(states, states[1:]))
+            seen.update(("emit", *pair) for pair in zip(states, line_features([line["line"] or "" for line in known])))
+    kinds, states, seconds = zip(*seen) if seen else ((), (), ())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(kinds, pa.string()), pa.array(states, pa.int32()), pa.array(seconds, pa.int32()), pa.array(seen.values(), pa.int64())],
+        ["kind", "state", "second", "n"])
+
+
+def train(labelled: DataFrame) -> RoleModel:
+    """Fit a model on ``labelled (lines array<struct<line, role, begins>>)``, transcripts with a known role per line.
+
+    Spark counts over all transcripts; about a hundred numbers come to the driver, however many there are.
+    """
+    in_small_batches(labelled.sparkSession)
+    counts = labelled.select("lines").mapInArrow(_count, "kind string, state int, second int, n bigint").groupBy(
+        "kind", "state", "second").agg(F.sum("n").alias("n"))
+    seen = {(r.kind, r.state, r.second): r.n for r in counts.collect()}
+
+    def table(kind: str, width: int) -> list[list[float]]:
+        return [_shares([seen.get((kind, state, second), 0) for second in range(width)]) for state in _STATES]
+
+    first = _shares([seen.get(("first", state, -1), 0) for state in _STATES])
+    return RoleModel(first, table("change", len(_STATES)), table("emit", len(_FEATURES)))
 
 
 def render(turns: Sequence[tuple[str, str]]) -> str:
