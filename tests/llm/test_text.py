@@ -45,6 +45,16 @@ def test_dropout_varies_and_restores_every_text(spark, model):
     assert Encoder(model, 0.3, 1).encode(text) == Encoder(model, 0.3, 1).encode(text)
 
 
+def test_one_word_gets_many_segmentations(model):
+    encoder, word = Encoder(model, 0.3), "internationalization"
+    across = {encoder.encode(f"{word} {i}")[:-4 * len(str(i))] for i in range(300)}
+    assert len(across) > 20
+    cuts = Counter(np.frombuffer(encoder.encode(f"{word} " * 300), "<i4").tolist())
+    assert len(cuts) > 20
+    whole = Encoder(model, 0).encode("a")  # a single merge
+    assert np.mean([encoder.encode(f"a {i}").startswith(whole) for i in range(4000)]) == pytest.approx(0.7, abs=0.03)
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark, model):
     processor = SentencePieceProcessor(model_proto=model)
     pieces = [(processor.id_to_piece(i), processor.get_score(i)) for i in range(processor.get_piece_size())]

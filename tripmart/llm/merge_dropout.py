@@ -1,14 +1,19 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
-Merges are taken from an agenda, best score first, leftmost first among equals. A keyed hash decides for every
-candidate whether it is skipped. Texts therefore get varied segmentations that are the same in every run and that
-decode to exactly the text they came from.
+Merges are taken from an agenda, best score first, leftmost first among equals, and each candidate is skipped with a
+given probability. The draws are a hash of the text, the place in it and the candidate. A word therefore gets varied
+segmentations within a text and across texts. They are the same in every run and decode to exactly the text they came
+from.
+
+What a stretch of text becomes depends only on which of its candidates are skipped, so results are remembered by that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from math import log, log1p
 from struct import Struct
 
 import numpy as np
@@ -18,76 +23,88 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripmart.llm.frames import in_small_batches
-from tripmart.llm.pieces import Segments, Vocabulary, model_bytes
+from tripmart.llm.pieces import CACHE_LIMIT, Segments, Vocabulary, model_bytes
 from tripmart.tables import read_table
 
 DROPOUT = 0.1
 SEED = 7
 
-# Each text draws one of so many keys. Within a key a word is always cut the same way.
-KEYS = 2
-
-# Segments longer than this keep their agenda in a heap.
+# Segments longer than this keep their agenda in a heap, and their results are not remembered.
 _LONG = 64
 
 _NEVER = float("inf")
 
+_MASK = (1 << 64) - 1
+
 
 _pack = Struct("<i").pack
 
 
+def _draws(key: int, size: int) -> np.ndarray:
+    """Random 64-bit numbers for the places of a text (SplitMix64)."""
+    x = np.arange(1, size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
 class Encoder:
     """Encodes texts to piece ids; ``dropout`` 0 gives the model's own segmentation."""
 
     def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED):
         self._vocabulary = Vocabulary(model)
         self._costs = {piece: -score for piece, score in self._vocabulary.scores.items()}
-        self._limit = int(dropout * (1 << 24))
+        self._dropout = dropout
+        # Times the logarithm of a uniform number, this gives the number of candidates before the next skipped one.
+        self._gap = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
         self._seed = seed
         self._packed = {piece: _pack(i) for piece, i in self._vocabulary.ids.items()}
-        self._segments = [
-            Segments(self._vocabulary, lambda s, key=key: self._encode(s, key)) for key in range(KEYS if dropout else 1)]
+        self._segments = Segments(self._vocabulary, lambda s: ((*self._encode(s, ()), s),))
+        self._varied: dict[tuple, tuple[bytes, int]] = {}
 
-    def _encode(self, segment: str, key: int) -> bytes:
+    def _encode(self, segment: str, skipped: Iterable[int]) -> tuple[bytes, int]:
+        """Packed ids of a segment and the number of its candidates, of which those numbered ``skipped`` are skipped."""
         packed = self._packed
-        return b"".join([packed.get(piece) or self._as_bytes(piece) for piece in self._merge(segment, key)])
+        pieces, seen = (self._merge if len(segment) <= _LONG else self._merge_long)(segment, iter(skipped))
+        return b"".join([packed.get(piece) or self._as_bytes(piece) for piece in pieces]), seen
 
     def _as_bytes(self, piece: str) -> bytes:
         return b"".join(_pack(self._vocabulary.byte_ids[b]) for b in piece.encode())
 
-    def _merge(self, segment: str, key: int) -> list[str]:
+    def _merge(self, segment: str, skipped: Iterator[int]) -> tuple[list[str], int]:
         """The pieces of a segment. The agenda holds the cost of each merge of two neighbours."""
-        if len(segment) > _LONG:
-            return self._merge_long(segment, key)
-        costs, limit, symbols = self._costs, self._limit, list(segment)
+        costs, symbols = self._costs, list(segment)
         agenda = [costs.get(left + right, _NEVER) for left, right in zip(symbols, symbols[1:])]
-        draw = xxh64_intdigest(segment.encode(), self._seed + key) & 0x3FFFFFFF if limit else 0
+        seen, skip = 0, next(skipped, -1)
         while agenda and (best := min(agenda)) != _NEVER:
             at = agenda.index(best)
-            merged = symbols[at] + symbols[at + 1]
-            if limit and (draw ^ at * 9973 ^ len(agenda) << 12) * 2654435769 >> 20 & 0xFFFFFF < limit:
+            seen += 1
+            if seen - 1 == skip:
                 agenda[at] = _NEVER
+                skip = next(skipped, -1)
                 continue
-            symbols[at] = merged
+            symbols[at] = merged = symbols[at] + symbols[at + 1]
             del symbols[at + 1], agenda[at]
             if at < len(agenda):
                 agenda[at] = costs.get(merged + symbols[at + 1], _NEVER)
             if at:
                 agenda[at - 1] = costs.get(symbols[at - 1] + merged, _NEVER)
-        return symbols
+        return symbols, seen
 
-    def _merge_long(self, segment: str, key: int) -> list[str]:
+    def _merge_long(self, segment: str, skipped: Iterator[int]) -> tuple[list[str], int]:
         """The same with the agenda as a heap, so that a long run without spaces takes no quadratic time."""
         costs, symbols, size = self._costs, list(segment), len(segment)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        draw = xxh64_intdigest(segment.encode(), self._seed + key) & 0x3FFFFFFF
         agenda = [(costs[pair], i, i + 1, 2) for i in range(size - 1) if (pair := segment[i:i + 2]) in costs]
         heapify(agenda)
+        seen, skip = 0, next(skipped, -1)
         while agenda:
             _, left, right, length = heappop(agenda)
             if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != length:
                 continue  # one of the two has been merged since
-            if self._limit and (draw ^ right * 9973 ^ length << 12) * 2654435769 >> 20 & 0xFFFFFF < self._limit:
+            seen += 1
+            if seen - 1 == skip:
+                skip = next(skipped, -1)
                 continue
             symbols[left] += symbols[right]
             symbols[right] = ""
@@ -99,12 +116,45 @@ class Encoder:
             leader = before[left]
             if leader >= 0 and (cost := costs.get(symbols[leader] + symbols[left])) is not None:
                 heappush(agenda, (cost, leader, left, length + len(symbols[leader])))
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], seen
+
+    def _skips(self, at: int, draw: int) -> Iterator[int]:
+        """Numbers of the skipped candidates, the first of them given; ``draw`` decides the others."""
+        while True:
+            yield at
+            draw = (draw * 0x5851F42D4C957F2D + 0x14057B7EF767814F) & _MASK
+            at += 1 + int(log(((draw >> 11) + 1) * 2.0 ** -53) * self._gap)
+
+    def _vary(self, segment: str, seen: int, first: int, draw: int) -> bytes:
+        """Packed ids of a segment of which candidate ``first`` is skipped, and later ones as ``draw`` decides."""
+        if len(segment) > _LONG:
+            return self._encode(segment, self._skips(first, draw))[0]
+        known, key, ids = self._varied, (segment,), b""
+        for at in self._skips(first, draw):
+            if at >= seen:
+                return ids
+            key += (at,)
+            found = known.get(key)
+            if found is None:
+                found = self._encode(segment, key[1:])
+                if len(known) < CACHE_LIMIT:
+                    known[key] = found
+            ids, seen = found
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as packed 32-bit integers."""
-        key = xxh64_intdigest(text.encode(), self._seed) % len(self._segments)
-        return b"".join(self._segments[key].of(text))
+        found = list(chain.from_iterable(self._segments.of(text)))
+        if not found:
+            return b""
+        ids, seen, segments = zip(*found)
+        if self._dropout:
+            draws = _draws(xxh64_intdigest(text.encode(), self._seed), len(ids))
+            first = np.log(((draws >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) * self._gap
+            varied = np.flatnonzero(first < np.array(seen))
+            ids = list(ids)
+            for i, at, draw in zip(varied.tolist(), first[varied].astype(int).tolist(), draws[varied].tolist()):
+                ids[i] = self._vary(segments[i], seen[i], at, draw)
+        return b"".join(ids)
 
 
 def _id_lists(packed: list[bytes | None]) -> pa.Array:
