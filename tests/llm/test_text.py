@@ -100,6 +100,20 @@ def test_quality_measures_equal_brute_force(spark):
             assert r.base_failed == (expected[0] < 10 or 100 * expected[4] > 20 * expected[0]) and not (r.base_failed and r.kept)
 
 
+def _prose(draw, common, n=80):
+    """Made-up text with a quarter of common words, if there are any."""
+    return " ".join(draw.choice(common) if common and draw.random() < 0.25 else "".join(draw.choices("abcdefgh", k=7)) for _ in range(n))
+
+
+def test_quality_drops_texts_without_common_words(spark):
+    draw = random.Random(5)
+    common = "the of and to in is it that was for on with".split()
+    rows = [(i, _prose(draw, common), "en") for i in range(100)] + [(i, _prose(draw, []), None) for i in range(100, 105)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in quality.quality(table, quality.language_references(table)).filter("kept").collect()}
+    assert kept == set(range(100))
+
+
 def test_mixing_stays_within_one_block_of_the_targets():
     weights, blocks = [5.0, 3.0, 1.0, 1.0], [400, 300, 90, 120]
     slots = {}

@@ -1,7 +1,8 @@
 """Quality rules: repetition and length, then divergence from the usual texts of a language.
 
 For each language the corpus gives a reference: the shares of character classes and of its most common words. A
-document is kept when its own histograms are close enough to those of some language by Jensen-Shannon distance.
+document is kept when its own histograms are close enough to those of some language by Jensen-Shannon distance and it
+has enough of that language's common words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.6
 
+# Part of a language's usual share of common words that a text needs at least. The common words are a small part of all
+# words, so a text without any is still near the reference by distance, which only bounds how they are distributed.
+MIN_COMMON_PART = 0.25
+
 # The most common words of up to so many letters; a language's function words are short.
 COMMON_WORDS = 12
 MAX_COMMON_LENGTH = 5
@@ -137,8 +142,8 @@ def quality(docs: DataFrame, references: list[dict]) -> DataFrame:
     """One row per row of ``docs (doc_id, text, lang, ...)`` with its measures and whether it is kept.
 
     ``base_failed`` marks texts with fewer than 10 words or with over 20 % of words in repeated windows. Of the
-    others, those with at least 50 words must be close to a reference in both histograms, by the language for which
-    they come closest. Without references nothing is compared. Other columns are ignored.
+    others, those with at least 50 words must be close to the reference of some language in both histograms and have a
+    quarter of its share of common words. Without references nothing is compared. Other columns are ignored.
     """
     df = repeated_words(measures(docs))
     common = sorted({word for r in references for word, _ in r["words"]})
@@ -153,7 +158,8 @@ def quality(docs: DataFrame, references: list[dict]) -> DataFrame:
         shares = [share for _, share in r["words"]]
         class_distance = _distance([F.col(c) / n_chars for c in _CLASSES], r["classes"])
         word_distance = _distance([*words, 1 - sum(words, F.lit(0.0))], [*shares, 1 - sum(shares)])
-        close |= (class_distance <= MAX_CLASS_DISTANCE) & (word_distance <= MAX_WORD_DISTANCE)
+        enough = sum(words, F.lit(0.0)) >= MIN_COMMON_PART * sum(shares)
+        close |= (class_distance <= MAX_CLASS_DISTANCE) & enough & (word_distance <= MAX_WORD_DISTANCE)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counts = {"n_words": F.col("n_words"), "word_chars": F.col("n_chars") - F.col("n_spaces")} | {
         name: F.col(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")}
