@@ -114,17 +114,26 @@ def test_quality_drops_texts_without_common_words(spark):
     assert kept == set(range(100))
 
 
-def test_mixing_stays_within_one_block_of_the_targets():
-    weights, blocks = [5.0, 3.0, 1.0, 1.0], [400, 300, 90, 120]
-    slots = {}
-    for lane, first, end, base, share, places in mixing.mixing_plan(blocks, weights):
-        for block in range(first, end):
-            slots[base + (block - first) // share * mixing.PERIOD + places[(block - first) % share]] = lane
-    assert sorted(slots) == list(range(sum(blocks))) and Counter(slots.values()) == dict(enumerate(blocks))
-    done, shares = [0] * 4, mixing.period_shares(weights)
-    for slot in range(700):  # no source has run out yet
-        done[slots[slot]] += 1
-        assert all(abs(n - (slot + 1) * a / mixing.PERIOD) < 1 for n, a in zip(done, shares))
+@pytest.mark.parametrize("weights, blocks", [
+    ([5.0, 3.0, 1.0, 1.0], [400, 300, 90, 120]),
+    ([0.5] + [0.5 / 19] * 19, [10_000] + [600] * 19),
+    ([n ** 0.5 for n in range(1, 300)], [9 * n for n in range(1, 300)]),
+])
+def test_mixing_stays_within_one_block_of_the_targets(weights, blocks):
+    slots = [place for first, *taken in mixing.mixing_slots(blocks, weights, 1000) for place in zip(*taken)]
+    assert sorted(slots) == [(i, j) for i, n in enumerate(blocks) for j in range(n)]
+    done, left, due = np.zeros(len(blocks)), np.array(blocks, float), np.zeros(len(blocks))
+    for source, _ in slots:
+        done[source] += 1
+        slot = 1.0
+        while slot > 1e-9:  # shared between the sources that still have blocks
+            shares = np.where(left > 1e-7, weights, 0)
+            if not shares.any():
+                break
+            shares = shares / shares.sum()
+            part = min(slot, (left[shares > 0] / shares[shares > 0]).min())
+            left, due, slot = left - part * shares, due + part * shares, slot - part
+        assert np.abs(done - due).max() < 1 + 1e-5
 
 
 def test_mixing_keeps_every_row(spark):

@@ -1,15 +1,19 @@
 """Interleave the sources of a corpus so that every stretch of it holds them in target proportions.
 
-Documents of a source are shuffled and cut into blocks. Block ``j`` of a source with target weight ``w`` may not
-come before slot ``(j - 1) / w`` and is due by slot ``j / w``. Always taking the released block with the earliest
-deadline keeps every source within one block of its target at every point (proportionate-fair scheduling).
+Documents of a source are shuffled and cut into blocks, and every slot of the mixed order takes one block. If slots
+could be shared, each would be split between the sources that still have blocks, by their target weights. A block may
+not come before the slot in which its turn would begin then, and is due when it would end. Always taking the released
+block with the earliest deadline keeps every source within one block of its target at every point
+(proportionate-fair scheduling).
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,63 +26,61 @@ BLOCK_ROWS = 100
 # Sources scheduled on their own. If there are more, the smallest ones share one lane.
 MAX_LANES = 100
 
-# Slots of one period; target weights are rounded to multiples of one slot in a period.
-PERIOD = 1000
+# Slots planned at once, which bounds the memory of planning.
+_STRETCH = 1 << 17
 
-_PLAN_SCHEMA = "lane int, first_block bigint, end_block bigint, base_slot bigint, share int, slots array<int>"
+# Turns that begin or end this close to a slot's edge do so at the edge.
+_ROUNDING = 1e-6
 
 
-def period_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole slots per period for each weight: at least one each, adding up to ``period``."""
-    spare = period - len(weights)
-    exact = [w / sum(weights) * spare for w in weights]
-    shares = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[:period - sum(shares)]:
-        shares[i] += 1
-    return shares
+def mixing_slots(blocks: list[int], weights: list[float], stretch: int = _STRETCH) -> Iterator[tuple[int, list[int], list[int]]]:
+    """For stretches of slots: the first slot, and the source and the block that each slot takes.
 
-
-def period_slots(shares: list[int]) -> list[list[int]]:
-    """Slots that each source's blocks get in one period, by earliest deadline among released blocks."""
-    period = sum(shares)
-    waiting = [(0, i, 0) for i in range(len(shares))]  # (release, source, block)
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-((block + 1) * -period // shares[i]), i, block))
-        _, i, block = heapq.heappop(ready)
-        slots[i].append(slot)
-        if block + 1 < shares[i]:
-            heapq.heappush(waiting, ((block + 1) * period // shares[i], i, block + 1))
-    return slots
-
-
-def mixing_plan(blocks: list[int], weights: list[float]) -> list[tuple]:
-    """Rows ``(lane, first_block, end_block, base_slot, share, slots)`` that place every block.
-
-    When a source runs out, the others go on in the proportions of their weights. Block ``b`` of a lane lies in
-    the row with ``first_block <= b < end_block``; within it the slots repeat every period.
+    ``blocks`` has the number of blocks of each source, at least one. When a source runs out, the others go on in the
+    proportions of their weights.
     """
-    left = {i: n for i, n in enumerate(blocks) if n}
-    done, base, rows = dict.fromkeys(left, 0), 0, []
-    while left:
-        lanes = list(left)
-        shares = period_shares([weights[i] for i in lanes])
-        slots = period_slots(shares)
-        end = min((left[i] - 1) // a * PERIOD + s[(left[i] - 1) % a] + 1 for i, a, s in zip(lanes, shares, slots))
-        for i, a, s in zip(lanes, shares, slots):
-            n = end // PERIOD * a + sum(slot < end % PERIOD for slot in s)
-            if n:
-                rows.append((i, done[i], done[i] + n, base, a, s))
-            done[i] += n
-            left[i] -= n
-        left = {i: n for i, n in left.items() if n}
-        base += end
-    return rows
+    sizes, shares = np.array(blocks, np.int64), np.array(weights, float) / sum(weights)
+    # Were no source to run out, source i would end at time ends[i]; "filled" has the slots filled by then.
+    ends = sizes / shares
+    order = np.argsort(ends, kind="stable")
+    going_on = np.append(np.cumsum(shares[order][::-1])[::-1][1:], 0.0)
+    times = np.append(0.0, ends[order])
+    filled = np.append(0.0, np.cumsum(sizes[order]) + ends[order] * going_on)
+    total, slot, released = int(sizes.sum()), 0, np.zeros(len(sizes), np.int64)
+    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
+    while slot < total:
+        until = min(slot + stretch, total)
+        upto = sizes if until == total else np.minimum(sizes, np.ceil(shares * np.interp(until, filled, times)).astype(np.int64))
+        new = np.maximum(upto - released, 0)
+        source = np.repeat(np.arange(len(sizes)), new)
+        block = np.arange(len(source)) - np.repeat(np.cumsum(new) - new - released, new)
+        begin = np.floor(np.interp(block / shares[source], times, filled) + _ROUNDING).astype(np.int64)
+        due = np.ceil(np.interp((block + 1) / shares[source], times, filled) - _ROUNDING).astype(np.int64)
+        by_begin = np.argsort(begin, kind="stable")
+        waiting = list(zip(begin[by_begin].tolist(), due[by_begin].tolist(), source[by_begin].tolist(), block[by_begin].tolist()))
+        released, at, first, taken = released + new, 0, slot, []
+        while slot < until and (ready or at < len(waiting)):
+            while at < len(waiting) and (waiting[at][0] <= slot or not ready):
+                heappush(ready, waiting[at][1:])
+                at += 1
+            taken.append(heappop(ready))
+            slot += 1
+        for block_waiting in waiting[at:]:
+            heappush(ready, block_waiting[1:])
+        yield first, [i for _, i, _ in taken], [j for _, _, j in taken]
+
+
+def mixing_plan(spark: SparkSession, blocks: list[int], weights: list[float]) -> DataFrame:
+    """``(lane, block, slot)`` for every block. One task plans all slots, since each depends on those before it."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            for first, lanes, taken in mixing_slots(blocks, weights):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lanes, pa.int32()), pa.array(taken, pa.int64()), pa.array(range(first, first + len(taken)), pa.int64())],
+                    ["lane", "block", "slot"])
+
+    return stored(spark.range(0, 1, 1, 1).mapInArrow(run, "lane int, block bigint, slot bigint"), "mix-plan")
 
 
 def mixing_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -100,8 +102,8 @@ def mixing_order(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     counts = [n for _, n in sizes] + [rest] * (rest > 0)
     given = {s: w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=1.0)
-    wanted = [given.get(s, least) for s, _ in sizes] + [least] if weights else [n ** 0.5 for n in counts]
-    plan = mixing_plan([-(-n // block_rows) for n in counts], wanted)
+    wanted = [given.get(s, least) for s, _ in sizes] + [least] * (rest > 0) if weights else [n ** 0.5 for n in counts]
+    plan = mixing_plan(spark, [-(-n // block_rows) for n in counts], wanted)
 
     laned = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("lane_source")), "left").select(
         "doc_id", "source", *ROW_KEY, F.coalesce("lane", F.lit(len(sizes))).alias("lane"))
@@ -109,10 +111,7 @@ def mixing_order(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     ranked = with_position(laned, [F.col("lane"), F.xxhash64("doc_id"), F.col(FILE), F.col(ROW)], "place").join(
         F.broadcast(spark.createDataFrame(starts, "lane int, start bigint")), "lane").withColumn(
         "rank", F.col("place") - 1 - F.col("start")).withColumn("block", F.expr(f"rank DIV {int(block_rows)}"))
-    placed = ranked.join(F.broadcast(spark.createDataFrame(plan, _PLAN_SCHEMA)), "lane").filter(
-        "block >= first_block AND block < end_block").withColumn("step", F.expr("block - first_block"))
-    slot = F.expr(f"base_slot + step DIV share * {PERIOD} + slots[CAST(step % share AS INT)]")
-    return placed.withColumn("slot", slot).select(
+    return ranked.join(plan, ["lane", "block"]).select(
         "doc_id", "source", "block", "slot",
         F.expr(f"slot * {int(block_rows)} + rank % {int(block_rows)}").alias("position"), *ROW_KEY)
 
