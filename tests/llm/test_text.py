@@ -146,6 +146,14 @@ def test_mixing_keeps_every_row(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mixing_gives_small_sources_their_own_weight(spark):
+    rows = [(i, f"s{i % 150}") for i in range(3000)] + [(i, "small") for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id bigint, source string")
+    weights = {f"s{i}": 1.0 for i in range(150)} | {"small": 150.0}
+    slots = sorted(r.slot for r in mixing.mixing_order(table, weights, block_rows=1).filter("source = 'small'").collect())
+    assert len(slots) == 10 and all(2 * i - 1 <= slot <= 2 * i + 2 for i, slot in enumerate(slots))
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(1)
     network = toxicity.Network()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from heapq import heappop, heappush
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,6 @@ from tripmart.tables import read_table
 
 BLOCK_ROWS = 100
 
-# Sources scheduled on their own. If there are more, the smallest ones share one lane.
-MAX_LANES = 100
-
 # Slots planned at once, which bounds the memory of planning.
 _STRETCH = 1 << 17
 
@@ -95,21 +93,18 @@ def mixing_order(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     """
     rows = stored(with_row_key(docs.select("doc_id", "source")), "mix-rows")
     spark = docs.sparkSession
-    sizes = [(r.source, r.n) for r in rows.groupBy("source").agg(F.count("*").alias("n")).orderBy(
-        F.desc("n"), "source").limit(MAX_LANES - 1).collect()]
-    rest = rows.count() - sum(n for _, n in sizes)
-    lanes = spark.createDataFrame([(s, i) for i, (s, _) in enumerate(sizes)], "lane_source string, lane int")
-    counts = [n for _, n in sizes] + [rest] * (rest > 0)
+    sizes = [(r.source, r.n) for r in rows.groupBy("source").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "source").collect()]
+    counts = [n for _, n in sizes]
     given = {s: w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=1.0)
-    wanted = [given.get(s, least) for s, _ in sizes] + [least] * (rest > 0) if weights else [n ** 0.5 for n in counts]
+    wanted = [given.get(s, least) for s, _ in sizes] if weights else [n ** 0.5 for n in counts]
     plan = mixing_plan(spark, [-(-n // block_rows) for n in counts], wanted)
 
-    laned = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("lane_source")), "left").select(
-        "doc_id", "source", *ROW_KEY, F.coalesce("lane", F.lit(len(sizes))).alias("lane"))
-    starts = [(i, sum(counts[:i])) for i in range(len(counts))]
-    ranked = with_position(laned, [F.col("lane"), F.xxhash64("doc_id"), F.col(FILE), F.col(ROW)], "place").join(
-        F.broadcast(spark.createDataFrame(starts, "lane int, start bigint")), "lane").withColumn(
+    starts = accumulate(counts, initial=0)
+    lanes = spark.createDataFrame(
+        [(s, i, start) for i, ((s, _), start) in enumerate(zip(sizes, starts))], "lane_source string, lane int, start bigint")
+    laned = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("lane_source"))).drop("lane_source")
+    ranked = with_position(laned, [F.col("lane"), F.xxhash64("doc_id"), F.col(FILE), F.col(ROW)], "place").withColumn(
         "rank", F.col("place") - 1 - F.col("start")).withColumn("block", F.expr(f"rank DIV {int(block_rows)}"))
     return ranked.join(plan, ["lane", "block"]).select(
         "doc_id", "source", "block", "slot",
