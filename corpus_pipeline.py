@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.exact_dedup import drop_exact_duplicates
-from tripmart.llm.frames import stored
+from tripmart.llm.frames import stored, with_stored_place
 from tripmart.llm.language_id import keep_identified
 from tripmart.llm.merge_dropout import encode_documents
 from tripmart.llm.mixing import mix_sources
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document; the ids decode to exactly its text."""
-    return encode_documents(docs, model_bytes(spark))
+    """Encode each document; the ids decode to exactly its text. ``position`` keeps the order in which they were stored."""
+    return encode_documents(with_stored_place(docs), model_bytes(spark), "position")
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokenized corpus made from the ``documents`` table of a folder."""
+    """The tokenized corpus made from the ``documents`` table of a folder; ``position`` gives its mixed order."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from tripmart.llm import language_id, mixing, quality, toxicity
 from tripmart.llm.chat_format import canonical_chats, train as train_roles
 from tripmart.llm.merge_dropout import Encoder, encode_documents
@@ -154,6 +155,15 @@ def test_mixing_gives_small_sources_their_own_weight(spark):
     assert len(slots) == 10 and all(2 * i - 1 <= slot <= 2 * i + 2 for i, slot in enumerate(slots))
 
 
+def test_tokenized_documents_keep_the_stored_order(spark, model, tmp_path):
+    rows = [(i, "word " * (1 + i % 7 * 40)) for i in range(400)]
+    path = str(tmp_path / "mixed")
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(9, F.expr("doc_id * doc_id")).sortWithinPartitions(
+        "doc_id").write.parquet(path)
+    got = corpus_pipeline.tokenize(spark, spark.read.parquet(path), "").orderBy("position").collect()
+    assert [(r.position, r.doc_id) for r in got] == [(i, i) for i in range(400)]
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(1)
     network = toxicity.Network()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.workspace import new_dir
@@ -59,6 +59,22 @@ def _file_rows(docs: DataFrame) -> DataFrame:
     return keyed
 
 
+def with_stored_place(docs: DataFrame, name: str = "position") -> DataFrame:
+    """``docs`` with each row's place, from 0, in the order in which the rows were written.
+
+    Spark numbers the files of a write in the order of its partitions, but reads them back in any order. A small table
+    with the rows before each file is broadcast.
+    """
+    docs = in_files(docs)
+    place = docs.metadataColumn("_metadata")
+    files = docs.select(place["file_name"].alias(FILE)).groupBy(FILE).agg(F.count("*").alias("__n"))
+    number = F.regexp_extract(FILE, r"^part-(\d+)", 1).try_cast("bigint")
+    earlier = Window.orderBy(number, FILE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(FILE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    return docs.select("*", place["file_name"].alias(FILE), place["row_index"].alias(ROW)).join(
+        F.broadcast(starts), FILE).withColumn(name, F.col("__start") + F.col(ROW)).drop(*ROW_KEY, "__start")
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join ``groups`` (one row per ``key``, with its number of rows in ``size``) to ``rows``.
 

@@ -215,15 +215,15 @@ def decode(ids: Column, model: bytes) -> Column:
     return run(ids)
 
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, *also: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, restored)`` for every row of ``docs (doc_id, text, ...)``.
 
     ``restored`` tells whether the ids decode to exactly the text. A null text has null ids and no tokens.
-    Other columns are ignored.
+    The columns named in ``also`` follow unchanged; others are ignored.
     """
     in_small_batches(docs.sparkSession)
-    return docs.select("doc_id", encode_and_check(F.col("text"), model).alias("found")).select(
-        "doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_tokens"), "found.restored")
+    return docs.select("doc_id", encode_and_check(F.col("text"), model).alias("found"), *also).select(
+        "doc_id", "found.ids", F.coalesce(F.size("found.ids"), F.lit(0)).alias("n_tokens"), "found.restored", *also)
 
 
 def encode_documents_query(spark: SparkSession, tables: str) -> DataFrame:
