@@ -81,6 +81,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.keep_identified(table.limit(0)).count() == 0
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, "the and with from that", "a1") for i in range(3000)] + [(3000 + i, "der und mit von dass", "b2") for i in range(10)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), rows=20)
+    assert model.languages == ["a1", "b2"] and np.exp(model.priors) == pytest.approx([3000 / 3010, 10 / 3010])
+    assert [lang for lang, _ in model.score(["und von der", "from the"])] == ["b2", "a1"]
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))

@@ -22,9 +22,11 @@ BUCKETS = 1 << 15
 MAX_GRAM = 3
 SMOOTHING = 0.5
 
-# Labelled texts the model is fitted on, about this many at most, chosen by a hash of doc_id.
+# Labelled texts of each language the model is fitted on, about this many at most, chosen by a hash of doc_id.
 TRAIN_ROWS = 20_000
 
+_HASH_BITS = 48
+
 # Texts without a letter have no language.
 UNDETERMINED = "und"
 
@@ -80,10 +82,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for text, lang in zip(*(column.to_pylist() for column in batch.columns)):
-            held = counts.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
-            held[BUCKETS] += 1  # texts
+            held = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
             for part in _stretches(text):
-                held[:BUCKETS] += np.bincount(gram_buckets(part), minlength=BUCKETS)
+                held += np.bincount(gram_buckets(part), minlength=BUCKETS)
     for lang, held in counts.items():
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "bucket": found, "n": held[found]})
@@ -92,19 +93,22 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> LanguageModel:
     """Fit a model on ``labelled (doc_id, text, lang)``; rows without text or language are left out.
 
-    Without any labelled row the model knows no language.
+    Of each language about ``rows`` texts at most are read, so a rare one is learned however large the table is. How
+    likely a language is beforehand comes from its share of all labelled rows. Without any labelled row the model knows no language.
     """
     in_small_batches(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    share = rows / max(rows, labelled.count())
-    sample = labelled.filter(F.expr("xxhash64(doc_id) & 1048575") < int(share * (1 << 20))).select("text", "lang")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    below = labelled.sparkSession.createDataFrame(
+        [(lang, int(min(1, rows / n) * (1 << _HASH_BITS))) for lang, n in sizes.items()], "lang string, below bigint")
+    sample = labelled.join(F.broadcast(below), "lang").filter(
+        F.expr(f"shiftrightunsigned(xxhash64(doc_id), {64 - _HASH_BITS}) < below")).select("text", "lang")
     counts = sample.mapInArrow(_count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(
         F.sum("n").alias("n")).toPandas()
     languages = sorted(counts.lang.unique())
-    table = np.zeros((BUCKETS + 1, len(languages)))
-    table[counts.bucket, np.searchsorted(languages, counts.lang)] = counts.n
-    grams = table[:BUCKETS] + SMOOTHING
-    texts = table[BUCKETS]
+    grams = np.full((BUCKETS, len(languages)), SMOOTHING)
+    grams[counts.bucket, np.searchsorted(languages, counts.lang)] += counts.n
+    texts = np.array([sizes[lang] for lang in languages], float)
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), np.log(texts / texts.sum()))
 
 
