@@ -81,6 +81,12 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.keep_identified(table.limit(0)).count() == 0
 
 
+def test_texts_without_any_label_are_kept(spark):
+    rows = [(1, "the and", None), (2, None, None), (3, "12 ...", None), (4, "", None), (5, "日本", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.keep_identified(table).collect()) == [1, 5]
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rows = [(i, "the and with from that", "a1") for i in range(3000)] + [(3000 + i, "der und mit von dass", "b2") for i in range(10)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), rows=20)

@@ -129,8 +129,14 @@ def detect(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without documents in no recognisable language; trained on the documents that have a ``lang``."""
-    found = detect(F.col("text"), docs.sparkSession, train(docs))
+    """``docs`` without documents in no recognisable language; trained on the documents that have a ``lang``.
+
+    If none has one, no language can be recognised, and only null texts and those without a letter are left out.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = detect(F.col("text"), docs.sparkSession, model)
     return docs.filter((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
