@@ -128,6 +128,17 @@ def test_quality_drops_texts_without_common_words(spark):
     assert kept == set(range(100))
 
 
+def test_quality_keeps_texts_of_every_language(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COMPARED_LANGUAGES", 1)
+    draw = random.Random(8)
+    common = {"a1": "the of and to in is".split(), "b2": "der und mit von dass ein".split(), "c3": "les des une est que pour".split()}
+    rows = [(i, _prose(draw, common[lang]), lang if i % 9 else None) for i, lang in enumerate(["a1", "a1", "b2", "c3"] * 20)]
+    rows += [(100, _prose(draw, []), "c3"), (101, _prose(draw, []), None)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in quality.quality(table, quality.language_references(table)).filter("kept").collect()}
+    assert kept == set(range(80))
+
+
 @pytest.mark.parametrize("weights, blocks", [
     ([5.0, 3.0, 1.0, 1.0], [400, 300, 90, 120]),
     ([0.5] + [0.5 / 19] * 19, [10_000] + [600] * 19),

@@ -29,8 +29,9 @@ MIN_COMMON_PART = 0.25
 COMMON_WORDS = 12
 MAX_COMMON_LENGTH = 5
 
-# References are made for so many languages at most, those with the most documents first.
-MAX_LANGUAGES = 50
+# Every text is compared with so many languages, those with the most documents. References of the others are joined to
+# the texts labelled with them and to those without a label.
+COMPARED_LANGUAGES = 50
 
 _SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -69,9 +70,9 @@ def _character_classes(df: DataFrame) -> DataFrame:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, words, n_words, ...)``: what the rules need to know of every text; null counts as empty."""
+    """``(doc_id, lang, words, n_words, ...)``: what the rules need to know of every text; null counts as empty."""
     df = _once(
-        _character_classes(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))),
+        _character_classes(docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))),
         words=F.split(F.btrim("text", F.lit(_SPACE)), _SPACES),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     ).drop("text")
@@ -115,8 +116,7 @@ def language_references(docs: DataFrame) -> list[dict]:
         "lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
     classes = _character_classes(known).withColumn("n_words", F.regexp_count("text", F.lit(_WORD))).groupBy("lang").agg(
         F.count("*").alias("docs"), *[F.sum(c).alias(c) for c in ["n_words", "n_chars", *_CLASSES]]).filter("n_words > 0")
-    rows = classes.join(common, "lang").orderBy(
-        F.desc("docs"), "lang").limit(MAX_LANGUAGES).collect()
+    rows = classes.join(common, "lang").orderBy(F.desc("docs"), "lang").collect()
     return [
         {"lang": r.lang, "classes": [r[c] / r.n_chars for c in _CLASSES], "words": [(w.word, w.n / r.n_words) for w in r.common]}
         for r in rows
@@ -134,6 +134,41 @@ def _distance(shares: list[Column], reference: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def _array_distance(shares: Column, reference: Column) -> Column:
+    """The same between two arrays."""
+    def part(share: Column, middle: Column) -> Column:
+        return F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0)
+
+    parts = F.zip_with(shares, reference, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
+    return F.sqrt(F.greatest(_total(parts) / 2, F.lit(0.0)))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+
+
+def _with_joined_references(df: DataFrame, references: list[dict]) -> DataFrame:
+    """``df`` with ``joined_close``: whether a text is close to its own language's reference, or to any if it has no label."""
+    packed = [(r["classes"], [w for w, _ in r["words"]], [s for _, s in r["words"]]) for r in references]
+    table = df.sparkSession.createDataFrame(
+        [(r["lang"], [own]) for r, own in zip(references, packed)] + [(None, packed)],
+        "of string, candidates array<struct<classes array<double>, words array<string>, shares array<double>>>")
+    names = sorted({word for _, words, _ in packed for word in words})
+    df = df.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left")
+    df = _once(df, usual=F.when(F.col("candidates").isNotNull(), F.filter(
+        F.transform("words", F.lower), lambda word: word.isin(names))))
+    n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest("n_chars", F.lit(1))
+    classes = F.array(*[F.col(c) / n_chars for c in _CLASSES])
+
+    def close(r: Column) -> Column:
+        words = F.transform(r["words"], lambda name: F.size(F.filter("usual", lambda word: word == name)) / n_words)
+        with_rest = [F.concat(x, F.array(1 - _total(x))) for x in (words, r["shares"])]
+        return (_array_distance(classes, r["classes"]) <= MAX_CLASS_DISTANCE) & (
+            _total(words) >= MIN_COMMON_PART * _total(r["shares"])) & (_array_distance(*with_rest) <= MAX_WORD_DISTANCE)
+
+    return _once(df, joined_close=F.coalesce(F.exists("candidates", close), F.lit(False))).drop("of", "candidates", "usual")
+
+
 def _occurrences(text: str, part: str) -> Column:
     return (F.length(text) - F.length(F.replace(F.col(text), F.lit(part), F.lit("")))) / len(part)
 
@@ -146,13 +181,16 @@ def quality(docs: DataFrame, references: list[dict]) -> DataFrame:
     quarter of its share of common words. Without references nothing is compared. Other columns are ignored.
     """
     df = repeated_words(measures(docs))
+    references, joined = references[:COMPARED_LANGUAGES], references[COMPARED_LANGUAGES:]
+    if joined:
+        df = _with_joined_references(df, joined)
     common = sorted({word for r in references for word, _ in r["words"]})
     # The common words of a text as one string, so that counting one of them is a fast replacement.
     found = F.filter("words", lambda word: F.lower(word).isin(common)) if common else F.array()
     df = _once(df, found=F.lower(F.concat(F.lit("<"), F.array_join(found, "><"), F.lit(">")))).drop("words")
     df = _once(df, n_common=F.array(*[_occurrences("found", f"<{word}>") for word in common]).cast("array<double>"))
     n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest("n_chars", F.lit(1))
-    close = F.lit(not references)
+    close = F.col("joined_close") if joined else F.lit(not references)
     for r in references:
         words = [F.col("n_common")[common.index(word)] / n_words for word, _ in r["words"]]
         shares = [share for _, share in r["words"]]
