@@ -7,6 +7,7 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tests.conftest import assert_same
 from tripmart.plans import text
 
@@ -62,6 +63,13 @@ def test_user_code_equals_builtin(spark, tables_sf001):
         assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
 
 
+def test_user_code_leaves_other_plans_alone(spark):
+    before = cloudpickle.list_registry_pickle_by_value()
+    text.pair_totals_with_user_code(_lines(spark, ["a\t1"])).collect()
+    text.word_count_with_user_code(_lines(spark, ["a b"])).collect()
+    assert cloudpickle.list_registry_pickle_by_value() == before
+
+
 def test_hot_key_is_split_before_the_user_reducer(spark):
     # One key holding most rows: the combinable path must still give the exact total.
     lines = _lines(spark, ["hot\t1"] * 5000 + ["cold\t2"] * 3)

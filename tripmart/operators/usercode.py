@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pandas as pd
@@ -25,10 +26,19 @@ from pyspark import cloudpickle
 from pyspark.sql.functions import udtf
 
 
-def _ship_library() -> None:
-    """Send this library's code with the user function, so Python workers need not have it
-    installed (they still need pandas and pyarrow)."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+@contextmanager
+def _shipped(fn: Callable) -> Iterator[None]:
+    """Send the code of this module and of the module that holds ``fn`` along with a plan made inside the block, so
+    Python workers need neither installed (they still need pandas and pyarrow). Other plans are not affected."""
+    known = cloudpickle.list_registry_pickle_by_value()
+    modules = [sys.modules[name] for name in {__name__, getattr(fn, "__module__", None)} - known - {None, "__main__", "builtins"}]
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        yield
+    finally:
+        for module in modules:
+            cloudpickle.unregister_pickle_by_value(module)
 
 
 def flat_map_pairs(
@@ -39,7 +49,6 @@ def flat_map_pairs(
     value_type: str = "bigint",
 ) -> DataFrame:
     """Apply ``fn`` to every value of ``column``; one output row ``(key, value)`` per emitted pair."""
-    _ship_library()
 
     class _Pairs:
         def eval(self, record: Any):
@@ -47,7 +56,8 @@ def flat_map_pairs(
                 yield k, v
 
     pairs_udtf = udtf(_Pairs, returnType=f"key {key_type}, value {value_type}", useArrow=True)
-    return df.select(column).lateralJoin(pairs_udtf(F.col(column).outer())).select("key", "value")
+    with _shipped(fn):
+        return df.select(column).lateralJoin(pairs_udtf(F.col(column).outer())).select("key", "value")
 
 
 def pipe_through_program(df: DataFrame, column: str, command: str,
@@ -82,7 +92,6 @@ def reduce_groups(
     ``combine_buffer_keys`` keys are buffered), so only partial results are shuffled and a key
     holding a third of all rows reaches its reducer as one value per task.
     """
-    _ship_library()
     out_schema = f"{key} string, total {result_type}"
 
     def reduce_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,9 +109,10 @@ def reduce_groups(
         yield pd.DataFrame({key: [k], "total": [fn(k, values())]})
 
     data = df.select(F.col(key), F.col(value).alias("__v"))
-    if combinable:
-        data = data.mapInPandas(_combiner(fn, key, combine_buffer_keys), f"{key} string, __v {result_type}")
-    return data.groupBy(key).applyInPandas(reduce_key, out_schema)
+    with _shipped(fn):
+        if combinable:
+            data = data.mapInPandas(_combiner(fn, key, combine_buffer_keys), f"{key} string, __v {result_type}")
+        return data.groupBy(key).applyInPandas(reduce_key, out_schema)
 
 
 def _combiner(fn, key: str, max_keys: int):
