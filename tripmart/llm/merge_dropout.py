@@ -14,7 +14,6 @@ from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import log, log1p
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,8 @@ _NEVER = float("inf")
 _MASK = (1 << 64) - 1
 
 
-_pack = Struct("<i").pack
+def _pack(piece_id: int) -> bytes:
+    return piece_id.to_bytes(4, "little")
 
 
 def _draws(key: int, size: int) -> np.ndarray:
