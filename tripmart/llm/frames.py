@@ -75,17 +75,18 @@ def with_stored_place(docs: DataFrame, name: str = "position") -> DataFrame:
         F.broadcast(starts), FILE).withColumn(name, F.col("__start") + F.col(ROW)).drop(*ROW_KEY, "__start")
 
 
-def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+def attach_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str, share: int = HEAVY_SHARE) -> DataFrame:
     """Left-join ``groups`` (one row per ``key``, with its number of rows in ``size``) to ``rows``.
 
     The join must not send a group that holds a large share of all rows to one task. Fewer than
-    ``HEAVY_SHARE`` groups can hold more than ``1 / HEAVY_SHARE`` of the rows, so these few are
+    ``share`` groups can hold more than ``1 / share`` of the rows, so these few are
     broadcast; the rows of all others meet their group in an ordinary join.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
-    heavy = F.col(size) * HEAVY_SHARE > total
+    heavy = F.col(size) * share > total
     few = F.broadcast(groups.filter(heavy))
-    rest = rows.join(few.select(key), key, "left_anti").join(groups.filter(~heavy), key, "left")
+    keys = [key] if isinstance(key, str) else key
+    rest = rows.join(few.select(*keys), key, "left_anti").join(groups.filter(~heavy), key, "left")
     return rows.join(few, key).unionByName(rest)
 
 
