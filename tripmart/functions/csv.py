@@ -20,6 +20,7 @@ TRIP_CSV_OPTIONS: dict[str, str] = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",  # a carriage return inside a field is part of it
 }
 
 # The same 18 positions read as text, for validation.
@@ -31,6 +32,9 @@ DOUBLE_FIELD = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 TIMESTAMP_FIELD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+# The last field of a line may keep the carriage return of files written with \r\n.
+_LAST_DOUBLE_FIELD = DOUBLE_FIELD.removesuffix(r"\z") + r"\r?\z"
+
 # The trip columns as the CSV parser reads them: doubles as text, because it also takes NaN, 1.5d or 0x1p3.
 CSV_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType() if isinstance(t, T.DoubleType) else t, True) for n, t in TRIP_FIELDS])
@@ -40,7 +44,7 @@ def typed_trip(fields: str = "") -> list[Column]:
     """The 18 typed columns of rows read with ``CSV_SCHEMA``; ``fields`` names the struct that holds them, if any."""
     columns = [(F.col(f"{fields}.{n}" if fields else n), n, t) for n, t in TRIP_FIELDS]
     return [
-        (F.when(c.rlike(DOUBLE_FIELD), c.try_cast("double")) if isinstance(t, T.DoubleType) else c).alias(n)
+        (F.when(c.rlike(_LAST_DOUBLE_FIELD), c.try_cast("double")) if isinstance(t, T.DoubleType) else c).alias(n)
         for c, n, t in columns
     ]
 

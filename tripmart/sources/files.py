@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False,
     return df.select(*cols)
 
 
-def read_trip_csv(spark: SparkSession, path: str, header: bool = True,
+def read_trip_csv(spark: SparkSession, path: str | list[str], header: bool = True,
                   store_options: dict[str, str] | None = None) -> DataFrame:
     """Typed trips from CSV files with the declared 18-column schema.
 
