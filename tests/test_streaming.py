@@ -30,8 +30,10 @@ def _publish(spark, topic, payloads):
 
 
 def _report(spark, out):
-    rows = live.latest_snapshot(spark, out, "text").collect()
-    return {(d["name"], d.get("dt")): d["cnt"] for d in (json.loads(r["value"]) for r in rows)}
+    """The messages of the newest batch on the report topic in folder ``out``."""
+    messages = Topic("report", path=out).read(spark).select("offset", F.col("value").cast("string")).collect()
+    last = max(m.offset >> 32 for m in messages)
+    return {(d["name"], d.get("dt")): d["cnt"] for d in (json.loads(m.value) for m in messages if m.offset >> 32 == last)}
 
 
 def test_running_counts_resume_after_restart(spark, setup):
@@ -113,6 +115,37 @@ def test_final_counts_do_not_depend_on_batch_cuts(spark, setup):
     assert results[0] == results[1] == results[2] and sum(r[2] for r in results[0]) == 60
 
 
+def test_report_from_the_latest_offset(spark, setup):
+    topic, payments, tmp = setup
+
+    def publish(first, *days):
+        rows = [(_msg(1, f"2024-01-0{day} 08:00:00"), first + i) for i, day in enumerate(days)]
+        topic.publish(spark.createDataFrame(rows, "value binary, offset bigint"), order_by="offset")
+
+    publish(0, 1, 1, 2)
+    report, consumed = Topic("report", path=str(tmp / "report")), str(tmp / "consumed")
+    job = live.RunOptions(checkpoint=str(tmp / "job"), starting_offsets="latest")
+    consumer = live.RunOptions(checkpoint=str(tmp / "consumer"))
+    for first, days in ((3, (1, 3)), (5, (1,)), (6, ())):
+        live.start_payment_report(spark, topic, payments, job, report)  # later starts go on from the checkpoint
+        if days:
+            publish(first, *days)
+    # Publishing the newest batch again, as after a crash, changes nothing.
+    last = report.read(spark).select("value", "offset").filter("offset >> 32 = 2")
+    report.publish(last)
+    live.start_report_consumer(spark, report, consumer, consumed)
+    counts = {(r.name, str(r.dt)): r.cnt for r in live.latest_snapshot(spark, consumed).collect()}
+    assert counts == {("Card", "2024-01-01"): 2, ("Card", "2024-01-03"): 1}
+
+
+def test_latest_offset_needs_offsets(spark, setup):
+    topic, payments, tmp = setup
+    _publish(spark, topic, [_msg(1, "2024-01-01 08:00:00")])
+    job = live.RunOptions(checkpoint=str(tmp / "job"), starting_offsets="latest")
+    with pytest.raises(ValueError):
+        live.start_payment_report(spark, topic, payments, job, None)
+
+
 def test_timed_trigger_runs_until_stopped(spark, setup):
     topic, payments, tmp = setup
     _publish(spark, topic, [_msg(1, "2024-01-02 08:00:00")])

@@ -6,10 +6,11 @@ resumes where it left off without losing or double-counting messages. No waterma
 groups never close, so a late trip still raises its old day. The state is bounded by the number
 of codes times days, not by the number of messages.
 
-Each micro-batch re-emits the whole current result (complete mode). Results go either to a
-Kafka topic (one message per row, no key) or to a folder with one sub-folder per batch id,
-written with overwrite so a replayed batch replaces its own output instead of adding to it.
-Pair each output folder with one checkpoint: a new checkpoint restarts batch ids at 0.
+Each micro-batch re-emits the whole current result (complete mode). The payment report goes to a
+topic, one message per row and no key, from which :func:`start_report_consumer` keeps the newest
+count of each group, so a batch published twice does no harm. Other results go to a folder with one
+sub-folder per batch id, written with overwrite so a replayed batch replaces its own output instead of
+adding to it. Pair each output folder with one checkpoint: a new checkpoint restarts batch ids at 0.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ class RunOptions:
     ``state_partitions``: shards of the running state, fixed at the first start. The state has
     one row per group (codes times days), so a few shards serve any input rate; input is still
     read and pre-aggregated by as many tasks as the topic has partitions or files.
+    ``starting_offsets``: "earliest", or "latest" to leave out what is on the topic when the job first starts. A
+    restart always goes on from the checkpoint.
     """
 
     checkpoint: str
@@ -52,10 +55,16 @@ class RunOptions:
     trigger: str = DEFAULT_TRIGGER
     max_messages_per_batch: int | None = None
     state_partitions: int | None = 4
+    starting_offsets: str = "earliest"
 
 
 # ---- plans ----------------------------------------------------------------------------------
 
+def source_messages(spark: SparkSession, source: Topic, run: RunOptions) -> DataFrame:
+    """The messages of a topic from where the job starts or goes on."""
+    return source.read_stream(spark, run.max_messages_per_batch, run.starting_offsets, f"{run.checkpoint}/first-start")
+
+
 def decoded_trips(messages: DataFrame) -> DataFrame:
     """Typed trips of a (streaming) DataFrame of messages."""
     return decode_trips(messages)
@@ -170,6 +179,11 @@ def _run(query: StreamingQuery, run: RunOptions) -> StreamingQuery:
     return query
 
 
+def foreach_batch(messages: DataFrame, run: RunOptions, sink: Callable[[DataFrame, int], None], name: str) -> StreamingQuery:
+    """Hand each batch of new messages to ``sink``, which must bear a batch that comes again."""
+    return _run(_start(messages, run, "append", sink, None, name), run)
+
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 def console_preview(batch: DataFrame, batch_id: int) -> None:
@@ -182,38 +196,55 @@ def start_payment_report(spark: SparkSession, source: Topic, payments: DataFrame
                          out: Topic | None) -> StreamingQuery:
     """Running trips per payment name and day, re-published as JSON after every batch.
 
-    ``out`` is the report topic; ``None`` prints each sorted snapshot to the console instead.
+    ``out`` is the report topic; ``None`` prints each sorted snapshot to the console instead. Offsets on a file topic rise
+    with the batches and are the same when a batch is published again.
     """
-    messages = source.read_stream(spark, run.max_messages_per_batch)
+    messages = source_messages(spark, source, run)
     report = payment_report(running_counts(decoded_trips(messages)), payments)
     if out is None:
         def sink(batch: DataFrame, batch_id: int) -> None:
             console_preview(sorted_report(batch), batch_id)
-    elif out.is_kafka:
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            out.publish(sorted_report(batch))
     else:
-        sink = snapshot_writer(out.path, "text", transform=sorted_report)
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            place = F.lit(batch_id << 32) + F.monotonically_increasing_id()
+            out.publish(sorted_report(batch).withColumn("offset", place))
     return _run(_start(report, run, "complete", sink, None, "payment_report"), run)
 
 
+def newest_report(messages: DataFrame) -> DataFrame:
+    """``(name, dt, cnt, value)`` of the newest message per payment name and day of a (streaming) report topic.
+
+    Counts are replaced, never added up, so messages may be repeated and old ones may have expired.
+    """
+    row = F.from_json(F.col("value").cast("string"), "name string, cnt bigint, dt date")
+    newest = F.max_by(F.struct(row["cnt"].alias("cnt"), F.col("value").cast("string").alias("value")), F.struct("timestamp", "offset"))
+    return messages.groupBy(row["name"].alias("name"), row["dt"].alias("dt")).agg(newest.alias("newest")).select(
+        "name", "dt", "newest.*")
+
+
+def start_report_consumer(spark: SparkSession, report: Topic, run: RunOptions, out_path: str) -> StreamingQuery:
+    """Follow a report topic and write the current count per payment name and day after every batch."""
+    counts = newest_report(source_messages(spark, report, run)).drop("value")
+    return _run(_start(counts, run, "complete", snapshot_writer(out_path), None, "report_consumer"), run)
+
+
 def start_running_counts(spark: SparkSession, source: Topic, run: RunOptions, out_path: str) -> StreamingQuery:
     """Running trips per payment code and day, whole result written after every batch."""
-    counts = running_counts(decoded_trips(source.read_stream(spark, run.max_messages_per_batch)))
+    counts = running_counts(decoded_trips(source_messages(spark, source, run)))
     return _run(_start(counts, run, "complete", snapshot_writer(out_path), None, "running_counts"), run)
 
 
 def start_live_mart(spark: SparkSession, source: Topic, codes: CodeTables, run: RunOptions,
                     out_path: str) -> StreamingQuery:
     """The labelled daily mart kept current from the stream; labelled whole after every batch."""
-    state = running_mart_state(decoded_trips(source.read_stream(spark, run.max_messages_per_batch)))
+    state = running_mart_state(decoded_trips(source_messages(spark, source, run)))
     sink = snapshot_writer(out_path, transform=lambda batch: mart_from_state(batch, codes))
     return _run(_start(state, run, "complete", sink, None, "live_mart"), run)
 
 
 def start_trip_archive(spark: SparkSession, source: Topic, run: RunOptions, out_path: str) -> StreamingQuery:
     """Every decoded message appended as JSON, one folder per batch id (a replay overwrites it)."""
-    trips = decoded_trips(source.read_stream(spark, run.max_messages_per_batch))
+    trips = decoded_trips(source_messages(spark, source, run))
     sink = snapshot_writer(out_path, "json", options={"timestampNTZFormat": _ARCHIVE_TS_FORMAT,
                                                       "ignoreNullFields": "true"})
     return _run(_start(trips, run, "append", sink, None, "trip_archive"), run)
