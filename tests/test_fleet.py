@@ -13,6 +13,7 @@ from tripmart.plans.common import CodeTables
 CASES = [
     (fleet.peak_trips_in_progress_query, fleet.PEAK_TRIPS_IN_PROGRESS_SQL),
     (fleet.zone_pair_travel_times_query, fleet.ZONE_PAIR_TRAVEL_TIMES_SQL),
+    (fleet.zone_longest_waits_query, fleet.ZONE_LONGEST_WAITS_SQL),
     (mart.mart_revenue_coverage_query, mart.MART_REVENUE_COVERAGE_SQL),
     (messages.late_message_report_query, messages.LATE_MESSAGE_REPORT_SQL),
     (text.word_collocations_query, text.WORD_COLLOCATIONS_SQL),

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from tests.conftest import assert_same
+from tripmart.operators import usercode
 from tripmart.plans import text
 
 
@@ -63,6 +64,29 @@ def test_user_code_equals_builtin(spark, tables_sf001):
         assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
 
 
+def test_reducer_reads_each_key_in_order(spark, monkeypatch):
+    monkeypatch.setattr(usercode, "RESULT_ROWS", 7)
+    rows = [(k, v, -v) for k, n in ((None, 3), ("few", 2), ("many", 30_000)) for v in range(n)]
+    table = spark.createDataFrame(rows, "k string, v int, back int").repartition(5)
+
+    def first_two_and_the_rest(key, values):
+        yield key, next(values), next(values)
+        if key != "many":  # a reducer need not read all values
+            yield key, sum(values), 0
+
+    for order, many in (("v", (0, 1)), ("back", (29_999, 29_998))):
+        got = reduce_sorted_rows(table, order, first_two_and_the_rest)
+        few = [(0, 1), (0, 0)] if order == "v" else [(1, 0), (0, 0)]
+        assert got == {"many": [many], "few": few, None: [(0, 1), (2, 0)] if order == "v" else [(2, 1), (0, 0)]}
+
+
+def reduce_sorted_rows(table, order, fn):
+    found = {}
+    for r in usercode.reduce_sorted(table, "k", "v", [order], fn, "k string, a int, b int").collect():
+        found.setdefault(r.k, []).append((r.a, r.b))
+    return found
+
+
 def test_user_code_leaves_other_plans_alone(spark):
     before = cloudpickle.list_registry_pickle_by_value()
     text.pair_totals_with_user_code(_lines(spark, ["a\t1"])).collect()

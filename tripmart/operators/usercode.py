@@ -10,6 +10,8 @@
   in memory at once. A reducer that may be applied to partial results (a sum, a max) can be
   declared ``combinable``: each task then pre-reduces its own rows per key before the shuffle,
   like a MapReduce combiner, so a hot key arrives at its reducer as one value per task.
+- :func:`reduce_sorted` hands a reducer the values of each key one by one in a chosen order, for
+  code that compares neighbours or stops early, as programs that read sorted lines do.
 """
 
 from __future__ import annotations
@@ -17,13 +19,21 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Result rows that an ordered reducer hands back to Spark at once.
+RESULT_ROWS = 10_000
 
 
 @contextmanager
@@ -115,6 +125,27 @@ def reduce_groups(
         return data.groupBy(key).applyInPandas(reduce_key, out_schema)
 
 
+def reduce_sorted(df: DataFrame, key: str, value: str, order: list[str | Column],
+                  fn: Callable[[Any, Iterator[Any]], Iterable[tuple]], out_schema: str) -> DataFrame:
+    """Call ``fn(key, values)`` for each key, with its values in ``order``; the rows it yields have ``out_schema``.
+
+    Rows are shuffled by key, and each task sorts its rows once by key and ``order``. The values of a key are then a stretch
+    of that one pass, read on demand, so a key may have more of them than fit in memory, and ``fn`` may yield rows early or
+    stop. NULL is a key like any other. All values of a key meet in one task: make keys fine enough, such as a zone and a day.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(out_schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for k, group in groupby(pairs, key=itemgetter(0)) for row in fn(k, map(itemgetter(1), group)))
+        while some := list(islice(rows, RESULT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
+
+    ordered = df.repartition(F.col(key)).sortWithinPartitions(key, *order)
+    with _shipped(fn):
+        return ordered.select(key, value).mapInArrow(run, out_schema)
+
+
 def _combiner(fn, key: str, max_keys: int):
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}

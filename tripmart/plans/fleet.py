@@ -1,10 +1,15 @@
-"""How trips use the fleet: trips under way at once, and travel times between zones."""
+"""How trips use the fleet: trips under way at once, travel times between zones, and waits between pickups."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.operators.aggregates import pickup_day
+from tripmart.operators.usercode import reduce_sorted
 from tripmart.plans.common import trip_records
 
 _PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -50,6 +55,28 @@ def zone_travel_times(trips: DataFrame) -> DataFrame:
         F.min(F.when(F.expr("10 * within >= 9 * total"), F.col("seconds"))).cast("double").alias("p90_seconds"))
 
 
+def longest_wait(place: dict, pickups: Iterator[datetime]) -> Iterator[tuple]:
+    """The first of the longest waits between two neighbouring pickups; nothing for a single pickup."""
+    before, longest = next(pickups), None
+    for at in pickups:
+        if longest is None or at - before > longest[0]:
+            longest = at - before, before
+        before = at
+    if longest:
+        yield place["pulocation_id"], place["dt"], longest[1], longest[0] / timedelta(seconds=1)
+
+
+def zone_waits(trips: DataFrame) -> DataFrame:
+    """``(pulocation_id, dt, waiting_from, wait_seconds)``: the longest wait between two pickups per zone and day.
+
+    Pickup times are read in order, per zone and day, so a busy zone is spread over its days.
+    """
+    placed = trips.dropna(subset=["pulocation_id", _PICKUP]).select(
+        F.struct("pulocation_id", pickup_day().alias("dt")).alias("place"), _PICKUP)
+    return reduce_sorted(placed, "place", _PICKUP, [_PICKUP], longest_wait,
+                         "pulocation_id int, dt date, waiting_from timestamp_ntz, wait_seconds double")
+
+
 # ---- queries over a folder of tables --------------------------------------------------------
 
 def peak_trips_in_progress_query(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,6 +87,10 @@ def zone_pair_travel_times_query(spark: SparkSession, tables: str) -> DataFrame:
     return zone_travel_times(trip_records(spark, tables))
 
 
+def zone_longest_waits_query(spark: SparkSession, tables: str) -> DataFrame:
+    return zone_waits(trip_records(spark, tables))
+
+
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ---------------------
 
 PEAK_TRIPS_IN_PROGRESS_SQL = """
@@ -82,3 +113,11 @@ FROM (SELECT pulocation_id, dolocation_id,
       FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime
         AND pulocation_id IS NOT NULL AND dolocation_id IS NOT NULL)
 GROUP BY 1, 2"""
+
+ZONE_LONGEST_WAITS_SQL = """
+SELECT pulocation_id, CAST(a AS DATE) AS dt, a AS waiting_from, date_diff('microsecond', a, b) / 1e6 AS wait_seconds
+FROM (SELECT pulocation_id, tpep_pickup_datetime AS b, LAG(tpep_pickup_datetime) OVER w AS a FROM trip_records
+      WHERE pulocation_id IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+      WINDOW w AS (PARTITION BY pulocation_id, CAST(tpep_pickup_datetime AS DATE) ORDER BY tpep_pickup_datetime))
+WHERE a IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY pulocation_id, CAST(a AS DATE) ORDER BY b - a DESC, a) = 1"""
