@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.csv import parse_trip_line, record_is_malformed, trip_line_fields, typed_trip
 from tripmart.operators import files as file_ops
+from tripmart.operators.verify import compare_files
 from tripmart.plans import mart as mart_plan
 from tripmart.plans import text as text_plan
 from tripmart.plans import trips as trip_plan
@@ -106,6 +107,11 @@ def tail(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return file_ops.file_tail(file_ops.scan_lines(spark, path), n)
 
 
+def verify_copy(spark: SparkSession, source: str, copy: str) -> DataFrame:
+    """Per file under ``source``: its lines, those of its copy under ``copy``, and the first line that differs."""
+    return compare_files(file_ops.scan_lines(spark, source), file_ops.scan_lines(spark, copy))
+
+
 def copy_matching(spark: SparkSession, root: str, pattern: str, dest: str,
                   store_options: dict[str, str] | None = None, replace: bool = False) -> DataFrame:
     """Copy the records of files matching ``pattern`` to ``dest``, split by source file name,
