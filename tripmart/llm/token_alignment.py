@@ -7,20 +7,22 @@ byte, the text is cut into groups that translate into each other as wholes.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from tripmart.llm.byte_bpe import SPLIT_PATTERN
 from tripmart.llm.frames import ROW_KEY, attach_groups, in_small_batches, stored, with_row_key
-from tripmart.llm.pieces import model_bytes
+from tripmart.llm.pieces import Vocabulary, model_bytes
 from tripmart.tables import read_table
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -47,40 +49,47 @@ def _byte_characters() -> dict[int, int]:
     return {byte: byte for byte in printable} | {0x100 + i: byte for i, byte in enumerate(others)}
 
 
+def _fast_encoder(byte_bpe: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The tokenizer of a file as a tiktoken encoding, which gives the same ids in a fraction of the time, and its tokens' bytes.
+
+    That takes a vocabulary numbered in the order of its merges, as byte-level BPE training leaves it.
+    """
+    as_bytes = _byte_characters()
+    file = json.loads(byte_bpe)
+    special = {token["content"] for token in file["added_tokens"]}
+    ranks = {token.translate(as_bytes).encode("latin-1"): i for token, i in file["model"]["vocab"].items() if token not in special}
+    merged = [ranks["".join(m if isinstance(m, list) else m.split(" ")).translate(as_bytes).encode("latin-1")] for m in file["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("token ids must be in the order of the merges")
+    tokens = [b""] * (max(file["model"]["vocab"].values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), tokens
+
+
 class Aligner:
     """Aligns a byte-level BPE tokenizer (side A) with a SentencePiece model (side B)."""
 
     def __init__(self, byte_bpe: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
-        self._a, self._b = Tokenizer.from_str(byte_bpe), SentencePieceProcessor(model_proto=pieces)
-        self._a.encode_special_tokens = True
-        size_a, size_b = self._a.get_vocab_size(), self._b.get_piece_size()
-        as_bytes = _byte_characters()
-        self._bytes_a = [(self._a.id_to_token(i) or "").translate(as_bytes).encode("latin-1", "replace") for i in range(size_a)]
-        self._bytes_b = [
-            bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self._b.id_to_piece, range(size_b)))]
+        self._a, self._bytes_a = _fast_encoder(byte_bpe)
+        self._b, self._bytes_b = SentencePieceProcessor(model_proto=pieces), Vocabulary(pieces).piece_bytes()
         self._lengths_a, self._lengths_b = (np.array(list(map(len, side))) for side in (self._bytes_a, self._bytes_b))
         # How an id is written, by side and by whether it ends a group.
-        self._written = [f"{i}{end}" for size, ends in ((size_a, ",|"), (size_b, ",;")) for i in range(size) for end in ends]
+        self._written = [f"{i}{end}" for side, ends in ((self._bytes_a, ",|"), (self._bytes_b, ",;")) for i in range(len(side)) for end in ends]
 
-    def _encoded(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    def _encoded(self, text: str | None) -> tuple[array, array]:
         """Ids of both sides; none for a text that is null, empty or not restored by both."""
-        there = [i for i, text in enumerate(texts) if text]
-        ids_a, ids_b = [[] for _ in texts], [[] for _ in texts]
-        spaced = [" " + texts[i] for i in there]
-        found_a = self._a.encode_batch_fast(spaced, add_special_tokens=False)
-        found_b = self._b.encode([texts[i] for i in there], num_threads=1)
-        for i, text, a, b in zip(there, spaced, found_a, found_b):
-            a, data = a.ids, text.encode()
-            if b"".join(map(self._bytes_b.__getitem__, b)) == data == b"".join(map(self._bytes_a.__getitem__, a)):
-                ids_a[i], ids_b[i] = a, b
-        return ids_a, ids_b
+        if text:
+            a, b = self._a.encode_ordinary(" " + text), self._b.encode(text)
+            restored_a = b"".join(map(self._bytes_a.__getitem__, a))
+            if restored_a == b"".join(map(self._bytes_b.__getitem__, b)) == (" " + text).encode():
+                return array("i", a), array("i", b)
+        return array("i"), array("i")
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """One row of the type of :func:`aligned` per text."""
-        ids_a, ids_b = self._encoded(texts)
-        a, b = (_tokens(ids, lengths) for ids, lengths in ((ids_a, self._lengths_a), (ids_b, self._lengths_b)))
+        ids_a, ids_b = zip(*map(self._encoded, texts))
+        a, b = _tokens(ids_a, self._lengths_a), _tokens(ids_b, self._lengths_b)
         n_a, n_b = (np.array(list(map(len, ids))) for ids in (ids_a, ids_b))
         pairs = _overlaps(a, b)
         ends = np.intersect1d(a["end"], b["end"], assume_unique=True)
@@ -88,9 +97,9 @@ class Aligner:
         groups = self._groups(a, b, ends, n_a + n_b)
         doc = pairs["doc"].to_numpy()
         linked, times = np.unique(
-            (doc * len(self._bytes_a) + pairs["id_a"].to_numpy()) * len(self._bytes_b) + pairs["id_b"].to_numpy(), return_counts=True)
-        linked, id_b = np.divmod(linked, len(self._bytes_b))
-        linked, id_a = np.divmod(linked, len(self._bytes_a))
+            (doc * len(self._lengths_a) + pairs["id_a"].to_numpy()) * len(self._lengths_b) + pairs["id_b"].to_numpy(), return_counts=True)
+        linked, id_b = np.divmod(linked, len(self._lengths_b))
+        linked, id_a = np.divmod(linked, len(self._lengths_a))
         links = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in (id_a, id_b, times)], ["a", "b", "times"])
         starts = np.searchsorted(linked, np.arange(len(texts) + 1))
         counts = [n_a, n_b, n_groups, np.bincount(doc, minlength=len(texts))]
@@ -108,14 +117,14 @@ class Aligner:
         place_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")
         written = np.empty(len(a) + len(b), np.int64)
         written[place_a] = 2 * a["id"].to_numpy() + np.isin(ends_a, ends)
-        written[place_b] = 2 * (len(self._bytes_a) + b["id"].to_numpy()) + np.isin(ends_b, ends)
+        written[place_b] = 2 * (len(self._lengths_a) + b["id"].to_numpy()) + np.isin(ends_b, ends)
         cuts = np.cumsum([0, *n_tokens.tolist()]).tolist()
         return ["".join(map(self._written.__getitem__, written[i:j].tolist()))[:-1] for i, j in zip(cuts, cuts[1:])]
 
 
-def _tokens(ids: list[list[int]], lengths: np.ndarray) -> pd.DataFrame:
+def _tokens(ids: Sequence[array], lengths: np.ndarray) -> pd.DataFrame:
     """``doc, id, start, end`` of every token; bytes are counted over the whole batch, so they rise throughout."""
-    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    flat = np.concatenate([np.frombuffer(i, "i4") for i in ids]).astype(np.int64)
     end = np.cumsum(lengths[flat])
     return pd.DataFrame(
         {"doc": np.repeat(np.arange(len(ids)), list(map(len, ids))), "id": flat, "start": end - lengths[flat], "end": end})
