@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same
 from tripmart.operators.ordering import with_position
 from tripmart.plans import mart, text, trips
 from tripmart.plans.common import code_tables
@@ -29,6 +30,14 @@ def test_positions_under_ties_are_gapless_and_ordered(spark):
     assert [r["g"] for r in rows] == sorted(r["g"] for r in rows)
 
 
+def test_preview_and_mart_share_one_aggregate(spark, tables_sf001):
+    previews = []
+    out = mart.previewed_trip_mart_query(spark, tables_sf001, on_preview=lambda head: previews.append(head.collect()))
+    assert_same(out, tables_sf001, mart.DAILY_TRIP_MART_TYPED_SQL)
+    assert [r.position for r in previews[0]] == list(range(1, 101))
+    assert "trip_records" not in out._jdf.queryExecution().executedPlan().toString()  # read from the stored aggregate
+
+
 def test_mart_plan_has_one_trip_shuffle_and_broadcast_joins(spark, tables_sf001):
     out = mart.daily_trip_mart_typed_query(spark, tables_sf001)
     phys = out._jdf.queryExecution().sparkPlan().toString()

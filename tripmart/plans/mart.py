@@ -135,6 +135,15 @@ def daily_trip_mart_typed_query(spark: SparkSession, tables: str, jdbc: JdbcTarg
     return run_daily_mart(trip_records(spark, tables), code_tables(spark, tables), jdbc=jdbc).mart
 
 
+def previewed_trip_mart_query(spark: SparkSession, tables: str, jdbc: JdbcTarget | None = None,
+                              on_preview=DataFrame.collect) -> DataFrame:
+    """The same mart with a preview; the aggregate is computed once for both.
+
+    ``on_preview`` gets the 100-row preview, to show or store it; by default it is only read.
+    """
+    return run_daily_mart(trip_records(spark, tables), code_tables(spark, tables), jdbc=jdbc, on_preview=on_preview, reuse=True).mart
+
+
 def mart_revenue_coverage_query(spark: SparkSession, tables: str) -> DataFrame:
     return revenue_coverage(trip_records(spark, tables), code_tables(spark, tables))
 
