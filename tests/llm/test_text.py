@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import random
 import re
@@ -234,6 +235,10 @@ def test_chat_roles_are_recovered_where_marks_are_missing(spark):
                line("more", "assistant", False), line("", "assistant", False), line("well", "user", True), line("", "user", False),
                line("so", "assistant", True), line("", "assistant", False)],)] * 30
     model = train_roles(spark.createDataFrame(known, "lines array<struct<line string, role string, begins boolean>>"))
+    unmarked = dataclasses.replace(model, first=[0.0 if s == 0 else -99.0 for s in range(len(model.first))])
+    start = "Answer: 42 was my guess"
+    role, text = unmarked.turns(start)[0]
+    assert text == ("42 was my guess" if role == "assistant" else start)
     chats = spark.createDataFrame([(1, "User: a\nb\n\nc <|end|>\n\nHuman: d"), (2, None), (3, "")], "conv_id int, transcript string")
     got = {r.conv_id: r for r in canonical_chats(chats, model).collect()}
     assert got[1].roles == ["user", "assistant", "user"] and got[2].chat is None and len(got[3].roles) == 1

@@ -74,12 +74,15 @@ class RoleModel:
         return path[::-1]
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """``(role, text)`` of each turn, without speaker marks and surrounding blank lines."""
+        """``(role, text)`` of each turn, without surrounding blank lines and the speaker mark of its own role.
+
+        What looks like another speaker's mark is text: "Answer: 42 was my guess", said by a user, stays whole.
+        """
         lines = transcript.split("\n")
         out: list[tuple[str, list[str]]] = []
         for line, feature, state in zip(lines, features := line_features(lines), self.states(features)):
             if state % 2 == 0 or not out:
-                marked = _FEATURES[feature][0] is not None
+                marked = _FEATURES[feature][0] == ROLES[state // 2]
                 out.append((ROLES[state // 2], [line[_MARK.match(line).end():] if marked else line]))
             else:
                 out[-1][1].append(line)
