@@ -46,7 +46,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_lines, n_removed, text)`` for every row of ``docs (doc_id, text, ...)``.
 
     Of every window of three lines that occurs again anywhere, in another document or the same, only the first
-    occurrence stays. Documents with fewer than three lines and null texts are unchanged; a null text has no lines.
+    occurrence stays, and windows of blank lines always do. A line of a first occurrence goes all the same where it also belongs
+    to a later occurrence of another window: of the lines a b a b a b, only a b stay. Documents with fewer than three lines and null texts are unchanged; a null text has no lines.
     Other columns are ignored.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
