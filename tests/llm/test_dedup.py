@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.exact_dedup import CuckooIndex, as_changes, drop_exact_duplicates, exact_duplicates, update_index
+from tripmart.llm.exact_dedup import CuckooIndex, as_changes, delete_rows, drop_exact_duplicates, exact_duplicates, update_index
+from tripmart.llm.frames import stored
 from tripmart.llm.line_dedup import drop_repeated_lines
 from tripmart.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
 
@@ -48,6 +49,12 @@ def test_index_forgets_deleted_texts(spark):
     assert [(r.keep_id, r.copies) for r in update_index(gone, index).collect()] == [(2, 1)]
 
 
+def test_index_names_a_live_row_after_the_kept_one_is_deleted(spark):
+    rows = stored(as_changes(docs(spark, [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "c"), (None, "d"), (6, "d")])), "rows")
+    left = delete_rows(update_index(rows), rows.filter("keep_id IN (3, 4, 6)"), rows.filter("keep_id IS NULL OR keep_id IN (1, 2, 5)"))
+    assert {(r.keep_id, r.copies) for r in left.collect()} == {(2, 2), (5, 1), (None, 1)}
+
+
 def test_repeated_lines_go_after_their_first_occurrence(spark):
     rows = docs(spark, [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\ny"), (3, "b\nc\nd"), (4, "a\nb"), (5, None), (6, "z\nz\nz\nz\nz"), (7, "\n\n\n")])
     got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(rows).collect()}

@@ -139,8 +139,8 @@ def update_index(changes: DataFrame, index: DataFrame | None = None) -> DataFram
     """The index after ``changes``: rows of ``INDEX_SCHEMA``, with negative ``copies`` for deletions.
 
     A digest leaves the index with its last live copy. ``keep_*`` names the inserted row with the greatest id
-    since the digest became live. Every task merges its own rows before the shuffle, so a text that a third of
-    all rows share costs one row per task.
+    since the digest became live, even if that row is among the deleted: :func:`delete_rows` names a live one instead.
+    Every task merges its own rows before the shuffle, so a text that a third of all rows share costs one row per task.
     """
     changes = changes.select("digest", "keep_id", "keep_file", "keep_row", "copies")
     merged = changes.mapInArrow(lambda batches: _merge(batches, COMBINE_LIMIT), INDEX_SCHEMA)
@@ -149,6 +149,20 @@ def update_index(changes: DataFrame, index: DataFrame | None = None) -> DataFram
     return merged.repartition("digest").mapInArrow(lambda batches: _merge(batches, None), INDEX_SCHEMA)
 
 
+def delete_rows(index: DataFrame, gone: DataFrame, live: DataFrame) -> DataFrame:
+    """``index`` without the rows ``gone``; ``live`` holds the rows that remain. Both are rows of :func:`as_changes`.
+
+    Where the row that stood for its text is deleted, the live row of that text with the greatest id takes its place.
+    """
+    kept = ["digest", "keep_file", "keep_row"]
+    left = stored(update_index(gone.withColumn("copies", -F.col("copies")), index), "digest-index")
+    orphans = stored(left.join(gone.select(*kept), kept, "left_semi").select("digest", "copies"), "orphaned-digests")
+    heirs = live.join(orphans, "digest", "left_semi").groupBy("digest").agg(
+        F.max(F.struct("keep_id", "keep_file", "keep_row")).alias("keep"))
+    return left.join(orphans, "digest", "left_anti").unionByName(
+        heirs.join(orphans, "digest").select("digest", "keep.*", "copies"))
+
+
 def as_changes(docs: DataFrame) -> DataFrame:
     """One insertion per row of ``docs``, for :func:`update_index`. A null text counts as empty."""
     digest = F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256))
