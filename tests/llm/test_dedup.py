@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.llm import frames
 from tripmart.llm.components import connected_components
 from tripmart.llm.exact_dedup import CuckooIndex, as_changes, delete_rows, drop_exact_duplicates, exact_duplicates, update_index
 from tripmart.llm.frames import stored
@@ -61,6 +62,31 @@ def test_repeated_lines_go_after_their_first_occurrence(spark):
     assert got == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 3), 3: ("", 3), 4: ("a\nb", 0), 5: (None, 0), 6: ("z", 4), 7: ("\n\n\n", 0)}
 
 
+def _without_repeats(texts):
+    """Brute force over texts in order: a window seen before covers its three lines."""
+    seen, left = set(), []
+    for text in texts:
+        lines, covered = text.split("\n"), set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i:i + 3])
+            if "".join(window).strip():
+                covered |= {i, i + 1, i + 2} if window in seen else set()
+                seen.add(window)
+        left.append("\n".join(line for i, line in enumerate(lines) if i not in covered))
+    return left
+
+
+@pytest.mark.parametrize("max_bitmaps", [frames.MAX_BITMAPS, 0])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(frames, "MAX_BITMAPS", max_bitmaps)
+    draw = random.Random(3)
+    texts = ["\n".join(draw.choice(["a", "b", "", f"only {i}", f"own {i}"]) for _ in range(draw.randrange(1, 12))) for i in range(300)]
+    texts += ["head\nx\ny\nz"] * 200  # one very common passage
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs(spark, enumerate(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == _without_repeats(texts)
+    assert drop_repeated_lines(docs(spark, [])).count() == 0
+
+
 def _roots(prints, max_bits):
     """Brute force: the smallest reachable member of each fingerprint."""
     roots = {p: p for p in prints}

@@ -90,6 +90,28 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size
     return rows.join(few, key).unionByName(rest)
 
 
+# Bitmaps of 4 KB, for 32,768 rows of a file each, that are broadcast at most: 64 MB for about 500 million rows.
+MAX_BITMAPS = 16_384
+
+
+def parted_by_marks(keyed: DataFrame, marks: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of ``keyed`` without a row in ``marks``, and those with one. Both tables have a row key.
+
+    One bit per row tells them apart where it is read, so a join with ``marks`` has to move marked rows only. For more rows than
+    ``MAX_BITMAPS`` cover the first part is None and the second holds all rows.
+    """
+    number = F.col(ROW) + 1  # bitmaps number their bits from 1
+    bitmaps = stored(marks.groupBy(FILE, F.bitmap_bucket_number(number).alias("__part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("__bits")), "marked-rows")
+    if bitmaps.count() > MAX_BITMAPS:
+        return None, keyed
+    bit = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("__bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    rows = keyed.withColumn("__part", F.bitmap_bucket_number(number)).join(F.broadcast(bitmaps), [FILE, "__part"], "left")
+    return rows.filter(~marked).select(*keyed.columns), rows.filter(marked).select(*keyed.columns)
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys are in ``dropped``, with the columns of ``docs``.
 

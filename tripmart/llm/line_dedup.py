@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import ROW_KEY, attach_groups, stored, with_row_key
+from tripmart.llm.frames import ROW_KEY, attach_groups, parted_by_marks, stored, with_row_key
 from tripmart.tables import read_table
 
 WINDOW_LINES = 3
@@ -35,7 +35,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     windows = stored(line_windows(docs), "line-windows")
     repeated = stored(
         windows.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1"), "repeated-windows")
-    again = attach_groups(windows.join(repeated.select("hash"), "hash", "left_semi"), repeated, "hash", "n")
+    again = attach_groups(windows, repeated, "hash", "n")
     covered = F.explode(F.sequence(F.col("place.line"), F.col("place.line") + WINDOW_LINES - 1))
     return again.filter("place != first").select(
         *[F.col(f"place.{key}").alias(key) for key in ROW_KEY], covered.alias("line")).groupBy(*ROW_KEY).agg(
@@ -47,14 +47,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of every window of three lines that occurs again anywhere, in another document or the same, only the first
     occurrence stays, and windows of blank lines always do. A line of a first occurrence goes all the same where it also belongs
-    to a later occurrence of another window: of the lines a b a b a b, only a b stay. Documents with fewer than three lines and null texts are unchanged; a null text has no lines.
-    Other columns are ignored.
+    to a later occurrence of another window: of the lines a b a b a b, only a b stay. Documents with fewer than three
+    lines and null texts are unchanged; a null text has no lines. Other columns are ignored. An empty table gives no rows.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
     marks = stored(repeated_lines(keyed), "repeated-lines")
+    unmarked, marked = parted_by_marks(keyed, marks)
+    rows = marked.join(marks, ROW_KEY, "left").select("doc_id", "text", "repeated")
+    if unmarked is not None:
+        rows = rows.unionByName(unmarked.select("doc_id", "text"), allowMissingColumns=True)
     lines = F.split("text", "\n", -1)
     stay = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), repeated), i -> lines[i]), '\\n')")
-    return keyed.join(marks, ROW_KEY, "left").select("doc_id", "text", "repeated", lines.alias("lines")).select(
+    return rows.select("*", lines.alias("lines")).select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
         F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")).alias("n_removed"),
