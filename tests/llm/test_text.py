@@ -129,15 +129,37 @@ def test_quality_drops_texts_without_common_words(spark):
     assert kept == set(range(100))
 
 
-def test_quality_keeps_texts_of_every_language(spark, monkeypatch):
-    monkeypatch.setattr(quality, "COMPARED_LANGUAGES", 1)
+@pytest.mark.parametrize("others", [0, 60])
+def test_quality_keeps_texts_of_every_language(spark, others):
     draw = random.Random(8)
     common = {"a1": "the of and to in is".split(), "b2": "der und mit von dass ein".split(), "c3": "les des une est que pour".split()}
-    rows = [(i, _prose(draw, common[lang]), lang if i % 9 else None) for i, lang in enumerate(["a1", "a1", "b2", "c3"] * 20)]
+    labels = {"a1": "b2"}  # some texts have the label of another language
+    rows = [(i, _prose(draw, common[lang]), [lang, None, labels.get(lang, lang)][i % 3]) for i, lang in enumerate(["a1", "a1", "b2", "c3"] * 20)]
     rows += [(100, _prose(draw, []), "c3"), (101, _prose(draw, []), None)]
+    rows += [(1000 + i, _prose(draw, [f"x{i}", f"y{i}", f"z{i}"]), f"other{i}") for i in range(others)]
     table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     kept = {r.doc_id for r in quality.quality(table, quality.language_references(table)).filter("kept").collect()}
-    assert kept == set(range(80))
+    assert kept == {*range(80), *range(1000, 1000 + others)}
+
+
+def test_quality_of_languages_without_spaces_or_with_long_words(spark):
+    draw = random.Random(9)
+    rare = [chr(c) for c in range(0x5000, 0x5800)]
+
+    def phrases(particles, n=60):  # made-up phrases of two rare characters and maybe a particle
+        return " ".join("".join(draw.choice(rare) + draw.choice(rare) + draw.choice(particles or rare) for _ in range(3)) for _ in range(n))
+
+    def long_words(n=60):
+        return " ".join("".join(draw.choices("abcdefghijklmnop", k=12)) for _ in range(n))
+
+    english = "the of and to in is".split()
+    rows = [(i, _prose(draw, english), "en") for i in range(30)] + [(100 + i, phrases("のにはをたが"), "ja") for i in range(30)]
+    rows += [(200 + i, long_words(), "long") for i in range(30)] + [(300, phrases(""), "ja"), (301, phrases(""), None)]
+    rows += [(302, _prose(draw, []), "en")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    kept = {r.doc_id for r in quality.quality(table, quality.language_references(table)).filter("kept").collect()}
+    assert kept == {*range(30), *range(100, 130), *range(200, 230)}
+    assert quality.quality(table.limit(0), quality.language_references(table.limit(0))).count() == 0
 
 
 @pytest.mark.parametrize("weights, blocks", [

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.frames import stored
 from tripmart.tables import read_table
 
 MIN_WORDS = 10
@@ -25,17 +26,18 @@ MAX_WORD_DISTANCE = 0.6
 # words, so a text without any is still near the reference by distance, which only bounds how they are distributed.
 MIN_COMMON_PART = 0.25
 
-# The most common words of up to so many letters; a language's function words are short.
 COMMON_WORDS = 12
-MAX_COMMON_LENGTH = 5
 
-# Every text is compared with so many languages, those with the most documents. References of the others are joined to
-# the texts labelled with them and to those without a label.
-COMPARED_LANGUAGES = 50
+# A text should hold at least so many of a language's common words for their number to say something. Languages whose words
+# seldom repeat need longer texts for that; shorter ones are compared by their characters with the language of their label.
+MIN_EXPECTED_COMMON = 8
+
+# Scripts written without spaces. Each of their characters counts as a word of its own among the common words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_TERM = f"[{_UNSPACED}]|[^{_UNSPACED}]+"
 
 _SPACE = " \t\n\x0b\f\r"
 _SPACES = r"[\x20\x09-\x0D]+"
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 _CLASSES = ["n_lower", "n_upper", "n_other_letters", "n_digits", "n_spaces", "n_symbols", "n_marks"]
 
@@ -102,40 +104,38 @@ def repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0))).drop("windows", "places", "starts")
 
 
+def _terms(word: Column) -> Column:
+    return F.regexp_extract_all(word, F.lit(_TERM), F.lit(0))
+
+
 def language_references(docs: DataFrame) -> list[dict]:
-    """Per language: ``lang``, shares of the character classes, and its most common words with their shares.
+    """Per language: ``lang``, shares of the character ``classes``, its most common ``words`` and their ``shares``.
 
     Counted over all texts with a language. A handful of numbers per language comes to the driver.
     """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     words = known.select("lang", F.explode(F.split("text", _SPACES)).alias("word")).filter("word != ''")
-    counts = words.filter(F.length("word") <= MAX_COMMON_LENGTH).groupBy("lang", "word").agg(F.count("*").alias("n")).groupBy(
-        "lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    counts = stored(
+        words.groupBy("lang", "word").agg(F.count("*").alias("n")).select("lang", F.explode(_terms(F.lower("word"))).alias("word"), "n")
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     common = counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy(
         "lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
-    classes = _character_classes(known).withColumn("n_words", F.regexp_count("text", F.lit(_WORD))).groupBy("lang").agg(
-        F.count("*").alias("docs"), *[F.sum(c).alias(c) for c in ["n_words", "n_chars", *_CLASSES]]).filter("n_words > 0")
-    rows = classes.join(common, "lang").orderBy(F.desc("docs"), "lang").collect()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("n_terms"))
+    classes = _character_classes(known).groupBy("lang").agg(*[F.sum(c).alias(c) for c in ["n_chars", *_CLASSES]])
     return [
-        {"lang": r.lang, "classes": [r[c] / r.n_chars for c in _CLASSES], "words": [(w.word, w.n / r.n_words) for w in r.common]}
-        for r in rows
+        {"lang": r.lang, "classes": [r[c] / r.n_chars for c in _CLASSES], "words": [w.word for w in r.common],
+         "shares": [w.n / r.n_terms for w in r.common]}
+        for r in classes.join(common, "lang").join(totals, "lang").orderBy("lang").collect()
     ]
 
 
-def _distance(shares: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram of columns and a fixed one."""
-    total = F.lit(0.0)
-    for share, other in zip(shares, reference):
-        middle = (share + other) / 2
-        total += F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0)
-        if other > 0:
-            total += other * F.log2(F.lit(other) / middle)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
 
 
-def _array_distance(shares: Column, reference: Column) -> Column:
-    """The same between two arrays."""
+def _distance(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) between two histograms."""
     def part(share: Column, middle: Column) -> Column:
         return F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0)
 
@@ -143,34 +143,41 @@ def _array_distance(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(_total(parts) / 2, F.lit(0.0)))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+def _common_counts(df: DataFrame, common: list[str]) -> DataFrame:
+    """``df`` with ``n_terms`` and ``n_common``, a map from each of the ``common`` words that a text holds to its count."""
+    df = _once(df, terms=F.when(F.col("n_other_letters") == 0, F.col("words")).otherwise(
+        F.flatten(F.transform("words", _terms))))
+    df = _once(df, n_terms=F.size("terms"), usual=F.filter("terms", lambda word: F.lower(word).isin(common))).drop("terms")
+    # One string of all of them, so that counting a word is a fast replacement.
+    df = _once(df, found=F.lower(F.concat(F.lit("<"), F.array_join("usual", "><"), F.lit(">"))),
+               present=F.array_distinct(F.transform("usual", F.lower))).drop("usual")
+
+    def count(word: Column) -> Column:
+        marked = F.concat(F.lit("<"), word, F.lit(">"))
+        return (F.length("found") - F.length(F.replace(F.col("found"), marked, F.lit("")))) / F.length(marked)
+
+    return _once(df, n_common=F.map_from_arrays("present", F.transform("present", count))).drop("found", "present")
 
 
-def _with_joined_references(df: DataFrame, references: list[dict]) -> DataFrame:
-    """``df`` with ``joined_close``: whether a text is close to its own language's reference, or to any if it has no label."""
-    packed = [(r["classes"], [w for w, _ in r["words"]], [s for _, s in r["words"]]) for r in references]
+def with_closeness(df: DataFrame, references: list[dict]) -> DataFrame:
+    """The rows of :func:`measures` with ``n_terms`` and ``close``: whether a text is near the reference of some language."""
+    df = _common_counts(df, sorted({word for r in references for word in r["words"]}))
     table = df.sparkSession.createDataFrame(
-        [(r["lang"], [own]) for r, own in zip(references, packed)] + [(None, packed)],
-        "of string, candidates array<struct<classes array<double>, words array<string>, shares array<double>>>")
-    names = sorted({word for _, words, _ in packed for word in words})
-    df = df.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left")
-    df = _once(df, usual=F.when(F.col("candidates").isNotNull(), F.filter(
-        F.transform("words", F.lower), lambda word: word.isin(names))))
-    n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest("n_chars", F.lit(1))
-    classes = F.array(*[F.col(c) / n_chars for c in _CLASSES])
+        [(r["lang"], r["classes"], r["words"], r["shares"]) for r in references],
+        "lang string, classes array<double>, words array<string>, shares array<double>")
+    classes = F.array(*[F.col(c) / F.greatest("n_chars", F.lit(1)) for c in _CLASSES])
+    df = _once(df, class_shares=classes, languages=table.agg(F.collect_list(F.struct("*"))).scalar())
 
     def close(r: Column) -> Column:
-        words = F.transform(r["words"], lambda name: F.size(F.filter("usual", lambda word: word == name)) / n_words)
+        words = F.transform(r["words"], lambda word: F.coalesce(
+            F.try_element_at("n_common", word), F.lit(0.0)) / F.greatest("n_terms", F.lit(1)))
         with_rest = [F.concat(x, F.array(1 - _total(x))) for x in (words, r["shares"])]
-        return (_array_distance(classes, r["classes"]) <= MAX_CLASS_DISTANCE) & (
-            _total(words) >= MIN_COMMON_PART * _total(r["shares"])) & (_array_distance(*with_rest) <= MAX_WORD_DISTANCE)
-
-    return _once(df, joined_close=F.coalesce(F.exists("candidates", close), F.lit(False))).drop("of", "candidates", "usual")
-
+        usual = (_total(words) >= MIN_COMMON_PART * _total(r["shares"])) & (_distance(*with_rest) <= MAX_WORD_DISTANCE)
+        telling = _total(r["shares"]) * F.col("n_terms") >= MIN_EXPECTED_COMMON
+        return (_distance(F.col("class_shares"), r["classes"]) <= MAX_CLASS_DISTANCE) & F.when(telling, usual).otherwise(
+            F.coalesce(F.col("lang") == r["lang"], F.lit(True)))
 
-def _occurrences(text: str, part: str) -> Column:
-    return (F.length(text) - F.length(F.replace(F.col(text), F.lit(part), F.lit("")))) / len(part)
+    return _once(df, close=F.exists("languages", close)).drop("n_common", "class_shares", "languages")
 
 
 def quality(docs: DataFrame, references: list[dict]) -> DataFrame:
@@ -178,32 +185,21 @@ def quality(docs: DataFrame, references: list[dict]) -> DataFrame:
 
     ``base_failed`` marks texts with fewer than 10 words or with over 20 % of words in repeated windows. Of the
     others, those with at least 50 words must be close to the reference of some language in both histograms and have a
-    quarter of its share of common words. Without references nothing is compared. Other columns are ignored.
+    quarter of its share of common words. In scripts without spaces, each character counts as a word here. Without
+    references nothing is compared. Other columns are ignored. An empty table gives no rows.
     """
     df = repeated_words(measures(docs))
-    references, joined = references[:COMPARED_LANGUAGES], references[COMPARED_LANGUAGES:]
-    if joined:
-        df = _with_joined_references(df, joined)
-    common = sorted({word for r in references for word, _ in r["words"]})
-    # The common words of a text as one string, so that counting one of them is a fast replacement.
-    found = F.filter("words", lambda word: F.lower(word).isin(common)) if common else F.array()
-    df = _once(df, found=F.lower(F.concat(F.lit("<"), F.array_join(found, "><"), F.lit(">")))).drop("words")
-    df = _once(df, n_common=F.array(*[_occurrences("found", f"<{word}>") for word in common]).cast("array<double>"))
-    n_words, n_chars = F.greatest("n_words", F.lit(1)), F.greatest("n_chars", F.lit(1))
-    close = F.col("joined_close") if joined else F.lit(not references)
-    for r in references:
-        words = [F.col("n_common")[common.index(word)] / n_words for word, _ in r["words"]]
-        shares = [share for _, share in r["words"]]
-        class_distance = _distance([F.col(c) / n_chars for c in _CLASSES], r["classes"])
-        word_distance = _distance([*words, 1 - sum(words, F.lit(0.0))], [*shares, 1 - sum(shares)])
-        enough = sum(words, F.lit(0.0)) >= MIN_COMMON_PART * sum(shares)
-        close |= (class_distance <= MAX_CLASS_DISTANCE) & enough & (word_distance <= MAX_WORD_DISTANCE)
+    if references:
+        df = with_closeness(df, references)
+        usual = (F.col("n_terms") < MIN_COMPARED_WORDS) | F.col("close")
+    else:
+        usual = F.lit(True)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counts = {"n_words": F.col("n_words"), "word_chars": F.col("n_chars") - F.col("n_spaces")} | {
         name: F.col(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")}
     return df.select(
         "doc_id", *[c.cast("bigint").alias(name) for name, c in counts.items()], failed.alias("base_failed"),
-        (~failed & ((F.col("n_words") < MIN_COMPARED_WORDS) | close)).alias("kept"))
+        (~failed & usual).alias("kept"))
 
 
 def quality_query(spark: SparkSession, tables: str) -> DataFrame:
