@@ -108,6 +108,24 @@ def test_head_and_tail_across_splits(spark, tmp_path, split_bytes):
     assert inv == {"a.txt": (os.path.getsize(os.path.join(d, "a.txt")), 51), "b.txt": (9, 3)}
 
 
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_tail_reads_the_files_once_whatever_their_batches(spark, tmp_path, batch_rows):
+    d = str(tmp_path / "files")
+    sizes = {f"{i}.txt": i for i in range(1, 30, 4)}
+    for name, size in sizes.items():
+        _write(d, name, [f"line {i}" for i in range(1, size + 1)])
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(conf)
+    spark.conf.set(conf, batch_rows)
+    try:
+        tail = landing.tail(spark, d, 5)
+        got = sorted(map(tuple, tail.collect()))
+    finally:
+        spark.conf.set(conf, old)
+    assert got == sorted((name, i, f"line {i}") for name, size in sizes.items() for i in range(max(1, size - 4), size + 1))
+    assert tail._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_copy_keeps_records_and_source_names(spark, csv_dir, tmp_path):
     dest = str(tmp_path / "copy")
     got = landing.copy_matching(spark, csv_dir, "trips_2023-1*", dest)
