@@ -115,18 +115,30 @@ def language_references(docs: DataFrame) -> list[dict]:
     """
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     words = known.select("lang", F.explode(F.split("text", _SPACES)).alias("word")).filter("word != ''")
+    spelled = stored(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "word-counts")
+    ascii_only = F.length("word") == F.octet_length("word")
     counts = stored(
-        words.groupBy("lang", "word").agg(F.count("*").alias("n")).select("lang", F.explode(_terms(F.lower("word"))).alias("word"), "n")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
+        spelled.withColumn("word", F.lower("word"))
+        .select("lang", F.explode(F.when(ascii_only, F.array("word")).otherwise(_terms(F.col("word")))).alias("word"), "n")
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")), "common-word-counts")
+    # Only words of the greatest sizes (binary digits of their count) can be among the most common, so only these are sorted.
+    digits = F.length(F.bin("n"))
+    sizes = counts.groupBy("lang", digits.alias("digits")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    larger = Window.partitionBy("lang").orderBy(F.desc("digits")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.withColumn("larger", F.coalesce(F.sum("words").over(larger), F.lit(0))).groupBy("lang").agg(
+        F.sum("n").alias("n_terms"), F.min(F.when(F.col("larger") < COMMON_WORDS, F.col("digits"))).alias("least"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    common = counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy(
-        "lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n_terms"))
-    classes = _character_classes(known).groupBy("lang").agg(*[F.sum(c).alias(c) for c in ["n_chars", *_CLASSES]])
+    common = counts.join(F.broadcast(totals), "lang").filter(digits >= F.col("least")).withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy(
+        "lang", "n_terms").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
+    # Characters are counted in distinct words, and the spaces are what remains of the texts.
+    lengths = known.groupBy("lang").agg(F.sum(F.length("text")).alias("n_text_chars"))
+    classes = _character_classes(spelled.withColumnRenamed("word", "text")).groupBy("lang").agg(
+        *[F.sum(F.col(c) * F.col("n")).alias(c) for c in ["n_chars", *_CLASSES]]).join(lengths, "lang").withColumn(
+        "n_spaces", F.col("n_text_chars") - F.col("n_chars"))
     return [
-        {"lang": r.lang, "classes": [r[c] / r.n_chars for c in _CLASSES], "words": [w.word for w in r.common],
+        {"lang": r.lang, "classes": [r[c] / r.n_text_chars for c in _CLASSES], "words": [w.word for w in r.common],
          "shares": [w.n / r.n_terms for w in r.common]}
-        for r in classes.join(common, "lang").join(totals, "lang").orderBy("lang").collect()
+        for r in classes.join(common, "lang").orderBy("lang").collect()
     ]
 
 
@@ -145,9 +157,9 @@ def _distance(shares: Column, reference: Column) -> Column:
 
 def _common_counts(df: DataFrame, common: list[str]) -> DataFrame:
     """``df`` with ``n_terms`` and ``n_common``, a map from each of the ``common`` words that a text holds to its count."""
-    df = _once(df, terms=F.when(F.col("n_other_letters") == 0, F.col("words")).otherwise(
-        F.flatten(F.transform("words", _terms))))
-    df = _once(df, n_terms=F.size("terms"), usual=F.filter("terms", lambda word: F.lower(word).isin(common))).drop("terms")
+    df = _once(df, split=F.when(F.col("n_other_letters") > 0, F.flatten(F.transform("words", _terms))))
+    terms = F.coalesce("split", "words")
+    df = _once(df, n_terms=F.size(terms), usual=F.filter(terms, lambda word: F.lower(word).isin(common))).drop("split", "words")
     # One string of all of them, so that counting a word is a fast replacement.
     df = _once(df, found=F.lower(F.concat(F.lit("<"), F.array_join("usual", "><"), F.lit(">"))),
                present=F.array_distinct(F.transform("usual", F.lower))).drop("usual")
