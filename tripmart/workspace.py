@@ -10,11 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+# Folders made since each open `temporary_files` block began.
+_OPEN_BLOCKS: list[list[str]] = []
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared root folder for files this library writes.
@@ -40,7 +45,30 @@ def work_root(spark: SparkSession) -> str:
 
 def new_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder path under the work root, unique to this call."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if _OPEN_BLOCKS:
+        _OPEN_BLOCKS[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_files(spark: SparkSession) -> Iterator[None]:
+    """Delete the stored intermediate tables of the jobs in a ``with`` block when it ends.
+
+    These are the folders that :func:`new_dir` named inside the block, and no others: folders given to a job as a parameter
+    stay. Results must be used or written before the block ends, because reading them may need the deleted files. Blocks can
+    be nested, but not opened in several threads at once.
+    """
+    made: list[str] = []
+    _OPEN_BLOCKS.append(made)
+    try:
+        yield
+    finally:
+        _OPEN_BLOCKS.remove(made)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
 
 
 def local_path(path: str) -> str:
