@@ -166,6 +166,15 @@ def load_all_partitions(table: str, source: DataFrame) -> None:
     source.select(*TRIP_COLUMNS, pickup_day().alias("dt")).hint("rebalance", "dt").write.insertInto(table)
 
 
+def load_clustered_partitions(table: str, source: DataFrame) -> None:
+    """Like :func:`load_all_partitions`, with the trips of each file in order of pickup zone and time.
+
+    ORC keeps the smallest and largest zone of every 10,000 rows, so a filter on ``pulocation_id`` reads little of a large day.
+    """
+    trips = source.select(*TRIP_COLUMNS, pickup_day().alias("dt")).hint("rebalance", "dt")
+    trips.sortWithinPartitions("dt", "pulocation_id", "tpep_pickup_datetime").write.insertInto(table)
+
+
 def mart_from_partitions(spark: SparkSession, table: str, codes: CodeTables,
                          first: str | _dt.date, last: str | _dt.date) -> DataFrame:
     """The labelled daily mart over days ``first``..``last``; only those partitions are read."""
