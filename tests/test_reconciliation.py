@@ -25,13 +25,13 @@ def _messages(spark, payloads):
 
 
 def _table(spark, tmp_path, payloads):
-    table = warehouse.declare_partitioned_trips(spark, str(tmp_path / "db"))
+    table = warehouse.declare_partitioned_trips(spark, str(tmp_path / "store"))
     warehouse.load_all_partitions(table, reconciliation.topic_trips(_messages(spark, payloads)))
     return table
 
 
 def _files(tmp_path, day):
-    folder = local_path(str(tmp_path / "db" / "trip_part" / f"dt={day}"))
+    folder = local_path(str(tmp_path / "store" / "trip_part" / f"dt={day}"))
     return {name for name in os.listdir(folder) if name.endswith(".orc")}
 
 
