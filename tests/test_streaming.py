@@ -73,6 +73,22 @@ def test_rate_cap_changes_batches_not_the_result(spark, setup):
     assert sum(_report(spark, str(tmp / "r1")).values()) == 95
 
 
+def test_snapshot_is_moved_once(spark):
+    counts = spark.createDataFrame([("Cash", "2024-01-02", 1), ("Card", None, 2), ("Cash", "2024-01-02", 4)], "name string, dt string, cnt long")
+    report = live.sorted_report(counts.repartition(3))
+    assert [r.value for r in report.collect()] == ['{"name":"Card","cnt":2}', '{"name":"Cash","cnt":5,"dt":"2024-01-02"}']
+    assert live.sorted_report(counts)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_checkpoint_settings_last_only_for_the_start(spark, setup):
+    topic, payments, tmp = setup
+    _publish(spark, topic, [_msg(1, "2024-01-01 08:00:00")])
+    before = spark.conf.getAll
+    live.start_payment_report(spark, topic, payments, live.RunOptions(checkpoint=str(tmp / "s")), Topic("it's", path=str(tmp / "r")))
+    assert spark.conf.getAll == before
+    assert Topic("it's", path=str(tmp / "r")).read(spark).first().topic == "it's"
+
+
 def test_archive_replay_is_harmless_and_counts_match_batch(spark, setup):
     topic, payments, tmp = setup
     _publish(spark, topic, [_msg(1, "2024-01-01 08:00:00"), _msg(1, "2024-01-01 08:00:00"), b"junk", None])
