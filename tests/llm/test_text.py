@@ -6,6 +6,7 @@ import dataclasses
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from tripmart.llm import language_id, mixing, quality, toxicity
+from tripmart.llm import language_id, merge_dropout, mixing, quality, toxicity
 from tripmart.llm.chat_format import canonical_chats, train as train_roles
 from tripmart.llm.merge_dropout import Encoder, encode_documents
 from tripmart.llm.pieces import model_bytes
@@ -57,6 +58,28 @@ def test_one_word_gets_many_segmentations(model):
     assert np.mean([encoder.encode(f"a {i}").startswith(whole) for i in range(4000)]) == pytest.approx(0.7, abs=0.03)
 
 
+def test_stretches_merged_together_or_alone_get_the_same_ids(model, monkeypatch):
+    draw, parts = random.Random(2), ["th", "e", "ing", "tion", " ", "  ", " the", "\n", "é", "日", "😀", "▁", "\0", "--"]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=150)) for _ in range(50))]  # made up for the test
+    together = [ids.tolist() for ids in Encoder(model, 0.3).encode_all(texts)]
+    monkeypatch.setattr(merge_dropout, "_BLOCK", 40)
+    assert [ids.tolist() for ids in Encoder(model, 0.3).encode_all(texts)] == together
+    monkeypatch.setattr(merge_dropout, "_LONG", 1)
+    assert [ids.tolist() for ids in Encoder(model, 0.3).encode_all(texts)] == together
+
+
+def test_new_words_are_encoded_at_a_small_multiple_of_the_plain_encoding_time(model):
+    draw, parts = random.Random(4), "th er on an in re ed nd ha en ti es or is st".split()
+    texts = [" ".join("".join(draw.choices(parts, k=5)) for _ in range(3000)) for _ in range(50)]  # made-up words
+    encoder, other = Encoder(model), SentencePieceProcessor(model_proto=model)
+    times = [time.process_time()]
+    for encode in (encoder.encode, other.encode):
+        for text in texts:
+            encode(text)
+        times.append(time.process_time())
+    assert times[1] - times[0] < 3 * (times[2] - times[1])
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark, model):
     processor = SentencePieceProcessor(model_proto=model)
     pieces = [(processor.id_to_piece(i), processor.get_score(i)) for i in range(processor.get_piece_size())]
