@@ -41,6 +41,22 @@ def test_ids_equal_those_of_tiktoken(model, other, monkeypatch):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_new_words_share_calls(model, other, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "WORDS_PER_CALL", 10)
+    bpe, handed = byte_bpe.ByteBpe(model), []
+    encode = bpe._processor.encode
+    monkeypatch.setattr(bpe._processor, "encode", lambda text, **more: handed.extend([text] if isinstance(text, str) else text) or encode(text, **more))
+    text = "\n".join(f"word{chr(97 + i)}\n\n né{chr(97 + i)}" for i in range(12))
+    assert np.frombuffer(bpe.encode(text), "<u4").tolist() == other.encode_ordinary(text)
+    assert len(handed) == 3  # 12 + 12 different words and a line break
+    assert bpe.encode(text) and len(handed) == 3
+
+
+def test_a_pattern_may_match_nothing(model):
+    bpe = byte_bpe.ByteBpe(model, r"\w*")
+    assert bpe.decode(bpe.encode("some, words")) == b"somewords"
+
+
 def test_every_id_decodes_to_its_token(model, ranks):
     bpe = byte_bpe.ByteBpe(model)
     assert all(bpe.decode(np.array([rank], "<u4").tobytes()) == token for token, rank in ranks.items())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Encoded words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 
+# New words that SentencePiece encodes in one call. A call costs more than a short word in it, and its memory grows with its text.
+WORDS_PER_CALL = 64
+
 # Bytes stand as the 256 characters from U+0100 on, none of which has a meaning to SentencePiece.
 _FIRST_CHARACTER = 0x100
 _CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
 _BYTES = {character: byte for byte, character in _CHARACTERS.items()}
 
+# Stands between words. It is in no piece, so nothing merges across it and it becomes the unknown piece.
+_BREAK = "\n"
+
 
 def _as_characters(data: bytes) -> str:
     return data.decode("latin-1").translate(_CHARACTERS)
@@ -77,18 +84,24 @@ class ByteBpe:
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
+        self._known = {"": b""}
         self._pieces = [_as_bytes(self._processor.id_to_piece(i)) for i in range(self._processor.get_piece_size() - 1)]
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
-        words, known = self._split(text), self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            for word, ids in zip(new, self._processor.encode([_as_characters(w.encode()) for w in new], num_threads=1)):
-                known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        words = self._split(text)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {"": b""}
+        for new in batched(set(words).difference(self._known), WORDS_PER_CALL):
+            self._known.update(zip(new, self._encode_words(new)))
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
+        """Packed ids of each word; none may be empty."""
+        ids = np.array(self._processor.encode(_BREAK.join([_as_characters(word.encode()) for word in words])), "<u4")
+        breaks = np.flatnonzero(ids == self._processor.unk_id()).tolist()
+        packed, size = ids.tobytes(), ids.itemsize
+        return [packed[size * (before + 1):size * end] for before, end in pairwise([-1, *breaks, len(ids)])]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for; any ids will do, so they need not be valid UTF-8."""
