Cache less and count once in each batch of a topic load

Symptom: trip_topic_table_load went over the cached messages of a batch again and again once the table held trips.
Evidence: each append counted the rows of the batch after it had already grouped them by partition, and every step hashed the payloads anew. For that the cache held the payload of every trip beside its decoded fields.
Fix: the grouping gives the number of rows too. The cache holds the hash of a trip's payload, and the payload only of rejected messages.
Effect: at 1 GB of input CPU 694 -> 745 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 3.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2584 -> 2367 s, shuffle 8.27 -> 8.27 GB, spill 3.63 -> 3.23 GB, read 50.99 -> 18.77 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 1845 -> 2483 MB; with hot keys, at 1 GB of input CPU 719 -> 665 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 3.13 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,14 +21,14 @@ def append_missing(rows: DataFrame, path: str, key: list[str], part: str, fmt: s
     writer at a time may append. ``rows`` is read several times, so it should be cached or stored.
     """
     spark = rows.sparkSession
-    parts = [row[0] for row in rows.select(part).distinct().collect()]
-    if not parts:
+    counts = dict(rows.groupBy(part).count().collect())
+    if not counts:
         return
-    touched = F.col(part).isin([p for p in parts if p is not None])
-    touched = touched | F.col(part).isNull() if None in parts else touched
+    touched = F.col(part).isin([p for p in counts if p is not None])
+    touched = touched | F.col(part).isNull() if None in counts else touched
     try:
         held = spark.read.format(fmt).schema(rows.schema).load(path).filter(touched).select(*key)
-        held = held.join(bounded_broadcast(rows.select(*key), LOOKUP_MAX_ROWS), key, "left_semi")
+        held = held.join(bounded_broadcast(rows.select(*key), LOOKUP_MAX_ROWS, sum(counts.values())), key, "left_semi")
         rows = rows.join(held, key, "left_anti")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

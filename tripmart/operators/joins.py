@@ -15,9 +15,10 @@ from tripmart.functions.text import integer_text
 BROADCAST_MAX_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, n: int | None = None) -> DataFrame:
+    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged. Rows are counted unless ``n`` gives their number."""
+    if n is None:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

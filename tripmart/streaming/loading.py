@@ -31,10 +31,13 @@ def load_messages(messages: DataFrame, table: str, quarantine: str) -> None:
     Trips go to the ORC table at ``table``, partitioned by pickup day ``dt``. Payloads that are no JSON object go to the
     Parquet table at ``quarantine`` with their partition and offset.
     """
-    found = decode_trips(messages, keep=["partition", "offset", "value"], is_trip="is_trip").persist()
+    found = decode_trips(messages, keep=["partition", "offset", "value"], is_trip="is_trip")
+    # Several steps read the cached rows. They need the hash of a trip's payload, and the payload itself only of the others.
+    found = found.select(
+        "partition", "offset", "is_trip", *TRIP_COLUMNS, F.when(F.col("is_trip"), F.unhex(F.sha2("value", 256))).alias("payload_sha256"),
+        pickup_day().alias("dt"), F.when(~F.col("is_trip"), F.col("value")).alias("value")).persist()
     try:
-        trips = found.filter("is_trip").select(
-            *TRIP_COLUMNS, F.unhex(F.sha2("value", 256)).alias("payload_sha256"), pickup_day().alias("dt"))
+        trips = found.filter("is_trip").select(*TRIP_COLUMNS, "payload_sha256", "dt")
         append_missing(trips, table, ["payload_sha256"], "dt")
         rejected = found.filter("NOT is_trip").select(
             F.col("offset").alias("msg_offset"), "value", F.col("partition").alias("topic_partition"))
