@@ -143,6 +143,30 @@ def _prose(draw, common, n=80):
     return " ".join(draw.choice(common) if common and draw.random() < 0.25 else "".join(draw.choices("abcdefgh", k=7)) for _ in range(n))
 
 
+@pytest.mark.parametrize("parts", [1, 5, 1024])
+def test_rare_words_are_not_regrouped(spark, monkeypatch, parts):
+    """The texts are made up: words in several spellings, ties, a language with few words, nulls and a row that comes twice."""
+    monkeypatch.setattr(quality, "WORD_PARTS", parts)
+    draw, sizes, stored = random.Random(5), [], quality.stored
+
+    def noted(df, name):
+        sizes.append((out := stored(df, name)).count())
+        return out
+
+    monkeypatch.setattr(quality, "stored", noted)
+    usual = [f"w{chr(97 + i)}" for i in range(15)]
+    texts = [" ".join(draw.choice([str, str.upper, str.title])(draw.choice(usual)) if draw.random() < 0.6 else f"r{draw.randrange(10**6)}"
+                      for _ in range(200)) for _ in range(30)]
+    rows = [*((t, "aa") for t in texts), (texts[0], "aa"), ("One two ONE", "bb"), ("中文 a中", "cc"), (None, "aa"), ("lost", None), ("", "bb")]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, lang string")
+    got = {r["lang"]: dict(zip(r["words"], r["shares"])) for r in quality.language_references(table)}
+    counts = Counter(" ".join([*texts, texts[0]]).lower().split())
+    most = sorted(counts, key=lambda word: (-counts[word], word))[:quality.COMMON_WORDS]
+    assert got == {"aa": {word: counts[word] / counts.total() for word in most}, "bb": {"one": 2 / 3, "two": 1 / 3},
+                   "cc": {"中": 2 / 4, "文": 1 / 4, "a": 1 / 4}}
+    assert len(sizes) == 2 and sizes[1] <= 3 * parts
+
+
 def test_quality_drops_texts_without_common_words(spark):
     draw = random.Random(5)
     common = "the of and to in is it that was for on with".split()

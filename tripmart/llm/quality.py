@@ -28,6 +28,9 @@ MIN_COMMON_PART = 0.25
 
 COMMON_WORDS = 12
 
+# Parts to which the words of a language are dealt by hash. The common words are far more frequent than such a part of the others.
+WORD_PARTS = 1024
+
 # A text should hold at least so many of a language's common words for their number to say something. Languages whose words
 # seldom repeat need longer texts for that; shorter ones are compared by their characters with the language of their label.
 MIN_EXPECTED_COMMON = 8
@@ -117,18 +120,18 @@ def language_references(docs: DataFrame) -> list[dict]:
     words = known.select("lang", F.explode(F.split("text", _SPACES)).alias("word")).filter("word != ''")
     spelled = stored(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "word-counts")
     ascii_only = F.length("word") == F.octet_length("word")
-    counts = stored(
-        spelled.withColumn("word", F.lower("word"))
-        .select("lang", F.explode(F.when(ascii_only, F.array("word")).otherwise(_terms(F.col("word")))).alias("word"), "n")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n")), "common-word-counts")
-    # Only words of the greatest sizes (binary digits of their count) can be among the most common, so only these are sorted.
-    digits = F.length(F.bin("n"))
-    sizes = counts.groupBy("lang", digits.alias("digits")).agg(F.count("*").alias("words"), F.sum("n").alias("n"))
-    larger = Window.partitionBy("lang").orderBy(F.desc("digits")).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sizes.withColumn("larger", F.coalesce(F.sum("words").over(larger), F.lit(0))).groupBy("lang").agg(
-        F.sum("n").alias("n_terms"), F.min(F.when(F.col("larger") < COMMON_WORDS, F.col("digits"))).alias("least"))
+    terms = spelled.withColumn("word", F.lower("word")).select(
+        "lang", F.explode(F.when(ascii_only, F.array("word")).otherwise(_terms(F.col("word")))).alias("word"), "n").withColumn(
+        "part", F.pmod(F.xxhash64("word"), F.lit(WORD_PARTS)))
+    # All spellings of a word are in one part, so no word is more common than its part, and the most common ones are at least as
+    # common as the largest spellings of as many parts. Only parts that reach the last of these are counted by word.
+    parts = stored(terms.groupBy("lang", "part").agg(F.sum("n").alias("n"), F.max("n").alias("largest")), "word-parts")
+    least = F.get(F.sort_array(F.collect_list("largest"), asc=False), F.lit(COMMON_WORDS - 1))
+    totals = parts.groupBy("lang").agg(F.sum("n").alias("n_terms"), F.coalesce(least, F.lit(0)).alias("least"))
+    likely = parts.join(F.broadcast(totals), "lang").filter("n >= least").select("lang", "part", "n_terms")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    common = counts.join(F.broadcast(totals), "lang").filter(digits >= F.col("least")).withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy(
+    common = terms.join(F.broadcast(likely), ["lang", "part"]).groupBy("lang", "n_terms", "word").agg(F.sum("n").alias("n")).withColumn(
+        "place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy(
         "lang", "n_terms").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
     # Characters are counted in distinct words, and the spaces are what remains of the texts.
     lengths = known.groupBy("lang").agg(F.sum(F.length("text")).alias("n_text_chars"))
